@@ -76,8 +76,9 @@ def quarantine_job(spark: SparkSession, src_path: str, quarantine_path: str,
     if clean_path is not None:
         repack_lines(well_formed_lines(lines, spec), spec).write.mode("overwrite") \
             .partitionBy(spec.day_col).parquet(clean_path)
-    return spark.read.parquet(quarantine_path).select(
-        "source_file", "line_no", F.col("day").cast("string"), "reason", "line")
+    schema = "source_file string, line_no bigint, day string, reason string, line string"
+    return spark.read.schema(schema).parquet(quarantine_path).select(
+        "source_file", "line_no", "day", "reason", "line")
 
 
 def parse_job(spark: SparkSession, src_path: str, dst_path: str,
