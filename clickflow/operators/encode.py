@@ -66,20 +66,57 @@ def _fk(feature: str, key) -> "F.Column":
     return F.struct(F.lit(feature).alias("feature"), key.alias("key"))
 
 
+def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table: DataFrame,
+                 sizes: Mapping[str, int], budget_rows: int,
+                 row_hash: str | None = None) -> DataFrame:
+    """Left lookups of several key columns in one long ``(feature, key)`` table.
+
+    ``lookups`` lists ``(feature, key column, output column)``; ``table``
+    holds ``feature, key, value, order`` with ``(feature, key)`` unique and
+    ``order`` ranking keys from hot (1) to cold.  Keys with ``order`` up to a
+    cut chosen from ``sizes`` and ``budget_rows`` are broadcast once and the
+    broadcast is reused by every lookup; colder keys of a larger feature are
+    shuffle-joined, with rows that need no probe spread over many slots.  An
+    output is NULL when the key is NULL or absent.
+    """
+    cut = broadcast_cut(sizes, budget_rows)
+    split = [f for f, _, _ in lookups if sizes.get(f, 0) > cut]
+    out = df
+    hash_col = row_hash
+    if split and hash_col is None:
+        hash_col = "__row_hash"
+        out = out.withColumn(hash_col, F.xxhash64(*[F.col(c) for c in df.columns]))
+    hot = F.broadcast(table.where(F.col("order") <= F.lit(cut))
+                      .select(F.struct("feature", "key").alias("__fk"),
+                              F.col("value").alias("__v")))
+    for feature, key_col, out_col in lookups:
+        if sizes.get(feature, 0) == 0:
+            out = out.withColumn(out_col, F.lit(None).cast(table.schema["value"].dataType))
+            continue
+        out = (out.join(hot, _fk(feature, F.col(key_col)) == F.col("__fk"), "left")
+               .drop("__fk").withColumnRenamed("__v", out_col))
+        if feature in split:
+            rest = table.where((F.col("feature") == F.lit(feature))
+                               & (F.col("order") > F.lit(cut)))
+            out = _shuffled_rest(out, key_col, rest, out_col, hash_col)
+    if hash_col is not None and row_hash is None:
+        out = out.drop(hash_col)
+    return out
+
+
 def _shuffled_rest(df: DataFrame, key_col: str, rest: DataFrame, found: str,
                    row_hash: str) -> DataFrame:
     """Look up keys not found in the broadcast table with a shuffle join."""
     needs_probe = F.col(key_col).isNotNull() & F.col(found).isNull()
     slot = F.when(needs_probe, F.lit(0)).otherwise(
         F.lit(1) + F.pmod(F.col(row_hash), F.lit(PROBE_SLOTS))).cast("int")
-    cold = rest.select(F.col("key").alias("__kc"),
-                       (F.col("frequency_rank") + 1).cast("int").alias("__ic"),
+    cold = rest.select(F.col("key").alias("__kc"), F.col("value").alias("__vc"),
                        F.lit(0).alias("__slot_c"))
     joined = df.withColumn("__slot", slot).join(
         cold, (F.col(key_col) == F.col("__kc")) & (F.col("__slot") == F.col("__slot_c")),
         "left")
-    return (joined.withColumn(found, F.coalesce(F.col(found), F.col("__ic")))
-            .drop("__kc", "__ic", "__slot", "__slot_c"))
+    return (joined.withColumn(found, F.coalesce(F.col(found), F.col("__vc")))
+            .drop("__kc", "__vc", "__slot", "__slot_c"))
 
 
 def encode_categoricals(logs: DataFrame, kept: DataFrame,
@@ -98,26 +135,14 @@ def encode_categoricals(logs: DataFrame, kept: DataFrame,
     if passthrough is None:
         passthrough = [spec.date_col, spec.label, *spec.dense]
     sizes = {f: sizes.get(f, 0) for f in spec.sparse}
-    cut = broadcast_cut(sizes, broadcast_budget)
+    table = kept.select("feature", "key",
+                        (F.col("frequency_rank") + 1).cast("int").alias("value"),
+                        F.col("frequency_rank").alias("order"))
     out = logs.select(*passthrough, *spec.sparse)
-    split = [f for f in spec.sparse if sizes[f] > cut]
-    if split:
-        out = out.withColumn("__row_hash", F.xxhash64(*[F.col(c) for c in out.columns]))
-    table = F.broadcast(
-        kept.where(F.col("frequency_rank") <= F.lit(cut))
-        .select(F.struct("feature", "key").alias("__fk"),
-                (F.col("frequency_rank") + 1).cast("int").alias("__i")))
-    for f in spec.sparse:
-        if sizes[f] == 0:
-            out = out.withColumn(f"{f}_idx", category_index(f, F.lit(None))).drop(f)
-            continue
-        out = out.join(table, _fk(f, F.col(f)) == F.col("__fk"), "left").drop("__fk")
-        if f in split:
-            rest = kept.where((F.col("feature") == F.lit(f))
-                              & (F.col("frequency_rank") > F.lit(cut)))
-            out = _shuffled_rest(out, f, rest, "__i", "__row_hash")
-        out = out.withColumn(f"{f}_idx", category_index(f, "__i")).drop(f, "__i")
-    return out.select(*passthrough, *spec.index_columns)
+    lookups = [(f, f, f"__i_{f}") for f in spec.sparse]
+    out = keyed_lookup(out, lookups, table, sizes, broadcast_budget)
+    return out.select(*passthrough, *[category_index(f, f"__i_{f}").alias(f"{f}_idx")
+                                      for f in spec.sparse])
 
 
 def lookup_feature_keys(logs: DataFrame, kept: DataFrame, feature: str,
