@@ -255,3 +255,142 @@ def apply_model(rows: DataFrame, ckpt: Checkpoint, output: str = "logit",
         cols += [f"__e{i}" for i in range(n_features)]
     fn = _scorer(bc, n_features, ckpt.spec.embedding_dim, list(passthrough), output)
     return rows.select(*cols).mapInArrow(fn, schema)
+
+
+def _gradient_rows(layers_bc, n_features: int, dim: int, names: list[str]):
+    """mapInArrow function: per-partition gradient sums, one row per weight row."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        from clickflow.operators import network
+
+        dense_layers, final_layers = layers_bc.value
+        total = 0
+        sums = None
+        for batch in batches:
+            for start in range(0, batch.num_rows, CHUNK_ROWS):
+                chunk = batch.slice(start, CHUNK_ROWS)
+                n = chunk.num_rows
+                if n == 0:
+                    continue
+                dense, emb = _batch_arrays(chunk, n_features, dim)
+                label = np.asarray(chunk.column(chunk.schema.names.index("label"))
+                                   .to_numpy(zero_copy_only=False), dtype=np.float64)
+                _, dg, fg, _ = network.gradient_sums(dense, emb, label, dense_layers,
+                                                     final_layers)
+                grads = dg + fg
+                sums = grads if sums is None else [(a + c, b + d) for (a, b), (c, d)
+                                                   in zip(sums, grads)]
+                total += n
+        if total == 0:
+            return
+        tensors, rows, counts, values = [], [], [], []
+        for name, (gw, gb) in zip(names, sums):
+            for r in range(gw.shape[0]):
+                tensors.append(f"{name}.weight")
+                rows.append(r)
+                values.append(gw[r].tolist())
+            tensors.append(f"{name}.bias")
+            rows.append(0)
+            values.append(gb.tolist())
+        counts = [total] * len(tensors)
+        yield pa.RecordBatch.from_pydict(
+            {"tensor": tensors, "row": rows, "rows": counts, "grad": values},
+            schema=pa.schema([("tensor", pa.string()), ("row", pa.int32()),
+                              ("rows", pa.int64()), ("grad", pa.list_(pa.float64()))]))
+
+    return run
+
+
+def batch_gradients(rows: DataFrame, ckpt: Checkpoint) -> DataFrame:
+    """Mean log-loss gradient of every layer weight row over labelled ``rows``.
+
+    Each partition returns its gradient sums; Spark adds them element-wise
+    (map-side combined) and divides by the row count once, so uneven
+    partitions carry their right weight and the result does not depend on
+    partitioning.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    bc = broadcast_layers(spark, ckpt)
+    n_features = len(ckpt.spec.sparse_features)
+    labelled = rows.where(F.col("label").isNotNull()).select(
+        "label", "dense", *[f"__e{i}" for i in range(n_features)])
+    fn = _gradient_rows(bc, n_features, ckpt.spec.embedding_dim,
+                        list(ckpt.spec.layer_shapes()))
+    schema = "tensor string, row int, rows bigint, grad array<double>"
+    parts = labelled.mapInArrow(fn, schema)
+    per_value = (parts.select("tensor", "row", "rows", F.posexplode("grad").alias("pos", "g"))
+                 .groupBy("tensor", "row", "pos")
+                 .agg(F.sum("g").alias("g"), F.sum("rows").alias("rows")))
+    return (per_value.groupBy("tensor", "row")
+            .agg(F.max("rows").alias("rows"),
+                 F.array_sort(F.collect_list(F.struct("pos", (F.col("g") / F.col("rows"))
+                                                      .alias("v")))).alias("__vals"))
+            .select("tensor", "row", F.col("rows").cast("bigint"),
+                    F.transform("__vals", lambda s: s["v"]).alias("grad")))
+
+
+def validate_checkpoint(spec_df: DataFrame, weights_df: DataFrame,
+                        vectors_df: DataFrame) -> DataFrame:
+    """Per model and item: whether every tensor and table has its expected shape.
+
+    Items are every expected tensor name and every tensor present, plus
+    ``spec`` and one ``embedding.<feature>`` per sparse feature.  Shapes are
+    summarized per tensor with one aggregate; only these summaries and the
+    small spec table reach the driver.
+    """
+    spark = spec_df.sparkSession
+    shapes = weights_df.groupBy("model_id", "tensor").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("row").alias("distinct_rows"),
+        F.min("row").alias("min_row"), F.max("row").alias("max_row"),
+        F.min(F.size("weights")).alias("min_len"), F.max(F.size("weights")).alias("max_len"),
+        F.sum(F.when((F.size("adam_m") != F.size("weights"))
+                     | (F.size("adam_v") != F.size("weights")), 1).otherwise(0))
+        .alias("bad_moments")).collect()
+    tables = vectors_df.groupBy("model_id", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("idx").alias("distinct_idx"),
+        F.min("idx").alias("lo"), F.max("idx").alias("hi"),
+        F.min(F.size("vector")).alias("min_len"),
+        F.max(F.size("vector")).alias("max_len")).collect()
+    present = {(r["model_id"], r["tensor"]): r for r in shapes}
+    by_table = {(r["model_id"], r["feature"]): r for r in tables}
+    out = []
+    for spec_row_ in spec_df.collect():
+        mid = int(spec_row_["model_id"])
+        dim = int(spec_row_["embedding_dim"])
+        dense = [int(x) for x in spec_row_["dense_layers"]]
+        final = [int(x) for x in spec_row_["final_layers"]]
+        features = list(spec_row_["sparse_features"])
+        n_pairs = (len(features) + 1) * len(features) // 2
+        expected = {}
+        fan_in = int(spec_row_["dense_in"])
+        for i, o in enumerate(dense):
+            expected[f"dense.{i}.weight"] = (o, fan_in)
+            expected[f"dense.{i}.bias"] = (1, o)
+            fan_in = o
+        fan_in = dim + n_pairs
+        for i, o in enumerate(final):
+            expected[f"final.{i}.weight"] = (o, fan_in)
+            expected[f"final.{i}.bias"] = (1, o)
+            fan_in = o
+        names = list(expected) + sorted(t for m, t in present if m == mid and t not in expected)
+        for name in names:
+            r = present.get((mid, name))
+            ok = False
+            if r is not None and name in expected:
+                out_n, length = expected[name]
+                ok = (r["n_rows"] == out_n and r["distinct_rows"] == out_n
+                      and r["min_row"] == 0 and r["max_row"] == out_n - 1
+                      and r["min_len"] == length and r["max_len"] == length
+                      and r["bad_moments"] == 0)
+            out.append((mid, name, bool(ok)))
+        out.append((mid, "spec", bool(dense and dense[-1] == dim and final and final[-1] == 1)))
+        for f in features:
+            t = by_table.get((mid, f))
+            ok = (t is not None and t["lo"] == 0 and t["hi"] == t["n"] - 1
+                  and t["distinct_idx"] == t["n"] and t["min_len"] == dim
+                  and t["max_len"] == dim)
+            out.append((mid, f"embedding.{f}", bool(ok)))
+    return spark.createDataFrame(out, "model_id bigint, item string, ok boolean")

@@ -133,3 +133,31 @@ def inspect_embeddings(spark: SparkSession, tables_dir: str, model_id: int | Non
         wanted = wanted | ((F.col("feature") == F.lit(feature)) & (F.col("idx") == F.lit(idx)))
     return (vectors.where((F.col("model_id") == F.lit(ckpt_row["model_id"])) & wanted)
             .select("feature", "idx", "vector"))
+
+
+def batch_gradients(spark: SparkSession, tables_dir: str, date=None,
+                    model_id: int | None = None) -> DataFrame:
+    """Mean loss gradient of every layer weight row over one date (or all rows)."""
+    from clickflow.sources.tables import filter_date
+
+    typed = filter_date(read_typed_log(spark, table_path(tables_dir, "typed_log")), date)
+    rows, ckpt = model_inputs(spark, tables_dir, typed, model_id)
+    return model.batch_gradients(rows, ckpt)
+
+
+def validate_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shape check of every saved model's tensors and embedding tables."""
+    return model.validate_checkpoint(
+        read_model_spec(spark, table_path(tables_dir, "model_spec")),
+        read_model_weights(spark, table_path(tables_dir, "model_weights")),
+        read_embedding_vectors(spark, table_path(tables_dir, "embedding_vectors")))
+
+
+def init_embeddings(spark: SparkSession, tables_dir: str, dim: int = 64,
+                    seed: int = 0) -> DataFrame:
+    """Seeded standard normal starting tables sized from the encoded log."""
+    from clickflow.operators.features import embedding_sizes
+    from clickflow.operators.training import embedding_init
+    from clickflow.queries.encoding import encode_fresh
+
+    return embedding_init(embedding_sizes(encode_fresh(spark, tables_dir)), dim, seed)
