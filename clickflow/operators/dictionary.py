@@ -247,6 +247,9 @@ def pruning_sweep(dictionary: DataFrame,
                   bytes_per_value: int = 4) -> DataFrame:
     """Per feature and threshold pair: kept keys, covered share and table size.
 
+    Kept keys are a prefix of the ranks, so the share they cover is the
+    running share of the last kept key.
+
     ``table_rows`` adds the missing and unknown rows plus the headroom the
     model reserves to the kept keys.
     """
@@ -263,7 +266,7 @@ def pruning_sweep(dictionary: DataFrame,
              .select("*", "g.*").where(kept)
              .groupBy("feature", "max_rank", "max_coverage")
              .agg(F.count(F.lit(1)).cast("int").alias("kept"),
-                  F.sum("frequency_share_pct").alias("covered")))
+                  F.max("frequency_cumsum_share_pct").alias("covered")))
     out = full.join(sweep, ["feature", "max_rank", "max_coverage"], "left")
     kept_n = F.coalesce(F.col("kept"), F.lit(0))
     rows = (kept_n + F.lit(1 + headroom)).cast("bigint")

@@ -153,7 +153,7 @@ PRUNING_SWEEP_SQL = f"""
     f AS (SELECT DISTINCT feature FROM d),
     k AS (
         SELECT feature, max_rank, max_coverage, count(*) AS kept,
-            sum(frequency_share_pct) AS covered
+            max(frequency_cumsum_share_pct) AS covered
         FROM d JOIN g ON d.frequency_rank <= g.max_rank
             AND d.frequency_cumsum_share_pct <= g.max_coverage
         GROUP BY feature, max_rank, max_coverage)
