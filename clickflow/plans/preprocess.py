@@ -30,6 +30,7 @@ from clickflow.sources.tables import (
     read_encoded_log,
     read_log_lines,
     read_typed_log,
+    spread_rows,
 )
 from clickflow.spec import DEFAULT_MAX_COVERAGE, DEFAULT_MAX_RANK, DEFAULT_SPEC, FeatureSpec
 
@@ -50,7 +51,7 @@ def repack_job(spark: SparkSession, src_path: str, dst_path: str,
     if days is not None:
         labels = [day_label(d) for d in days]
         lines = lines.where(F.col("day").isin(labels))
-    raw = repack_lines(lines, spec)
+    raw = repack_lines(spread_rows(lines), spec)
     if days is None and mode == "overwrite":
         out = raw if files is None else raw.repartition(files)
         out.write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path)
@@ -92,7 +93,7 @@ def parse_job(spark: SparkSession, src_path: str, dst_path: str,
     written are replaced; at most ``files`` files are written per date.
     """
     raw = filter_day(read_click_log(spark, src_path, spec), day, spec.day_col)
-    typed = parse_logs(raw, spec)
+    typed = parse_logs(spread_rows(raw), spec)
     if limit is not None:
         typed = typed.limit(int(limit))
     write_partitioned(typed, dst_path, spec.date_col, mode, files)
@@ -183,7 +184,8 @@ def encode_job(spark: SparkSession, logs_path: str, dicts_path: str, dst_path: s
         build_dictionaries_job(spark, logs_path, dicts_path, spec=spec)
     kept = kept_dictionary(read_dictionary(spark, dicts_path), max_rank, max_coverage)
     logs = filter_date(read_typed_log(spark, logs_path, spec), date, spec.date_col)
-    encoded = encode_categoricals(logs, kept, spec, kept_sizes(kept), broadcast_budget)
+    encoded = encode_categoricals(spread_rows(logs), kept, spec, kept_sizes(kept),
+                                  broadcast_budget)
     write_partitioned(encoded, dst_path, spec.date_col, "overwrite", files)
     return filter_date(read_encoded_log(spark, dst_path, spec), date, spec.date_col)
 

@@ -38,6 +38,7 @@ from clickflow.sources.tables import (
     read_encoded_log,
     read_model_spec,
     read_typed_log,
+    spread_rows,
 )
 from clickflow.spec import (
     DEFAULT_HEADROOM,
@@ -97,7 +98,7 @@ def encode_saved(spark: SparkSession, tables_dir: str, logs: DataFrame | None =
     if logs is None:
         logs = read_typed_log(spark, table_path(tables_dir, "typed_log"), spec)
     kept = stored_saved_kept(spark, tables_dir, model_id)
-    return encode_with(logs, kept, spec, kept_sizes(kept))
+    return encode_with(spread_rows(logs), kept, spec, kept_sizes(kept))
 
 
 def encode_fresh(spark: SparkSession, tables_dir: str,
@@ -107,7 +108,7 @@ def encode_fresh(spark: SparkSession, tables_dir: str,
     """Typed rows encoded with a freshly built, stored dictionary (lazy)."""
     kept = stored_fresh_kept(spark, tables_dir, max_rank, max_coverage)
     logs = read_typed_log(spark, table_path(tables_dir, "typed_log"), spec)
-    return encode_with(logs, kept, spec, kept_sizes(kept))
+    return encode_with(spread_rows(logs), kept, spec, kept_sizes(kept))
 
 
 ENCODE_CATEGORICALS_SQL = encoded_select("SELECT * FROM typed_log", KEPT_FRESH_SQL)

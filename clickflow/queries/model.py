@@ -25,6 +25,7 @@ from clickflow.sources.tables import (
     read_model_spec,
     read_model_weights,
     read_typed_log,
+    spread_rows,
 )
 
 
@@ -73,7 +74,8 @@ def dense_tower(spark: SparkSession, tables_dir: str, model_id: int | None = Non
     """The dense tower's output vector for every row."""
     ckpt, _ = load_saved(spark, tables_dir, model_id)
     typed = read_typed_log(spark, table_path(tables_dir, "typed_log"))
-    rows = typed.select("date", "label", dense_vector(DEFAULT_SPEC.dense).alias("dense"))
+    rows = spread_rows(typed).select("date", "label",
+                                     dense_vector(DEFAULT_SPEC.dense).alias("dense"))
     return model.apply_model(rows, ckpt, "v0")
 
 
