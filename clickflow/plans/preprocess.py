@@ -29,6 +29,7 @@ from clickflow.sources.tables import (
     read_dictionary,
     read_encoded_log,
     read_log_lines,
+    read_tsv_logs,
     read_typed_log,
     spread_rows,
 )
@@ -63,6 +64,18 @@ def repack_job(spark: SparkSession, src_path: str, dst_path: str,
     return repacked
 
 
+def repack_tsv_job(spark: SparkSession, src_path: str, dst_path: str,
+                   spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Raw gzip TSV files under ``day=DD`` folders to the repacked Parquet log.
+
+    Values are kept unchanged; the whole target is replaced.  Each gzip file
+    is read by one task, so the rows are spread before writing.
+    """
+    raw = spread_rows(read_tsv_logs(spark, src_path, spec))
+    raw.write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path)
+    return read_click_log(spark, dst_path, spec)
+
+
 def quarantine_job(spark: SparkSession, src_path: str, quarantine_path: str,
                    clean_path: str | None = None,
                    spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -163,3 +163,23 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= n:
         return df
     return df.repartition(n)
+
+
+def read_tsv_logs(spark: SparkSession, path: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Raw headerless tab-separated logs (gzip or plain) as positional strings.
+
+    Every field is a string; an empty field is NULL, missing trailing fields
+    are NULL and extra fields are dropped.  Files stored under ``day=DD``
+    folders keep ``day`` as a zero-padded string.  Gzip files cannot be
+    split, so each file is one task: repack them to Parquet once.
+    """
+    return (spark.read.schema(spec.raw_schema())
+            .option("sep", "\t").option("header", "false").option("mode", "PERMISSIVE")
+            .csv(path).select(*spec.raw_schema().fieldNames()))
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names) -> None:
+    """Expose ``<tables_dir>/<name>.parquet`` tables to SQL under their names."""
+    for name in names:
+        spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet") \
+            .createOrReplaceTempView(name)
