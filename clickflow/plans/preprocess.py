@@ -21,7 +21,7 @@ from clickflow.operators.encode import (
     kept_sizes,
 )
 from clickflow.operators.logs import parse_logs, quarantine_lines, repack_lines, well_formed_lines
-from clickflow.sources.sinks import write_partitioned
+from clickflow.sources.sinks import spread_over_files, write_partitioned
 from clickflow.sources.tables import (
     filter_date,
     filter_day,
@@ -54,8 +54,8 @@ def repack_job(spark: SparkSession, src_path: str, dst_path: str,
         lines = lines.where(F.col("day").isin(labels))
     raw = repack_lines(spread_rows(lines), spec)
     if days is None and mode == "overwrite":
-        out = raw if files is None else raw.repartition(files)
-        out.write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path)
+        (spread_over_files(raw, spec.day_col, files)
+         .write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path))
     else:
         write_partitioned(raw, dst_path, spec.day_col, mode, files)
     repacked = read_click_log(spark, dst_path, spec)
@@ -72,7 +72,8 @@ def repack_tsv_job(spark: SparkSession, src_path: str, dst_path: str,
     is read by one task, so the rows are spread before writing.
     """
     raw = spread_rows(read_tsv_logs(spark, src_path, spec))
-    raw.write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path)
+    (spread_over_files(raw, spec.day_col, None)
+     .write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path))
     return read_click_log(spark, dst_path, spec)
 
 
@@ -85,11 +86,12 @@ def quarantine_job(spark: SparkSession, src_path: str, quarantine_path: str,
     are repacked there, partitioned by day.
     """
     lines = read_log_lines(spark, src_path)
-    quarantine_lines(lines, spec).write.mode("overwrite").partitionBy("day") \
-        .parquet(quarantine_path)
+    (spread_over_files(quarantine_lines(lines, spec), "day", None)
+     .write.mode("overwrite").partitionBy("day").parquet(quarantine_path))
     if clean_path is not None:
-        repack_lines(well_formed_lines(lines, spec), spec).write.mode("overwrite") \
-            .partitionBy(spec.day_col).parquet(clean_path)
+        (spread_over_files(repack_lines(spread_rows(well_formed_lines(lines, spec)), spec),
+                           spec.day_col, None)
+         .write.mode("overwrite").partitionBy(spec.day_col).parquet(clean_path))
     schema = "source_file string, line_no bigint, day string, reason string, line string"
     return spark.read.schema(schema).parquet(quarantine_path).select(
         "source_file", "line_no", "day", "reason", "line")
@@ -122,8 +124,6 @@ def compact_job(spark: SparkSession, src_path: str, dst_path: str,
                 spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Rewrite the typed log by date into at most ``files`` files per date."""
     typed = read_typed_log(spark, src_path, spec)
-    from clickflow.sources.sinks import spread_over_files
-
     (spread_over_files(typed, spec.date_col, files)
      .write.mode("overwrite").partitionBy(spec.date_col).parquet(dst_path))
     return read_typed_log(spark, dst_path, spec)
