@@ -118,11 +118,26 @@ def rank_counts_with_window(counts: DataFrame) -> DataFrame:
         (F.sum("frequency").over(running) / total).alias("frequency_cumsum_share_pct"))
 
 
+# A feature with at most this many distinct keys is ranked by one plain
+# window (one task sorts at most this many rows); beyond it, in three levels.
+PLAIN_WINDOW_MAX_KEYS = 5_000_000
+
+
 def build_dictionaries(logs: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                        features: Sequence[str] | None = None,
-                       bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
-    """Frequency-ranked dictionary of every categorical feature, from one scan."""
-    return rank_counts(value_counts(logs, spec, features), bucket_bits)
+                       bucket_bits: int = DEFAULT_BUCKET_BITS,
+                       rows_bound: int | None = None) -> DataFrame:
+    """Frequency-ranked dictionary of every categorical feature, from one scan.
+
+    ``rows_bound`` (the log's row count, if known) bounds every feature's
+    distinct keys; when it is at most ``PLAIN_WINDOW_MAX_KEYS`` the ranking
+    uses one window per feature, which runs fewer stages, and otherwise the
+    three-level ranking that never sorts a whole feature in one task.
+    """
+    counts = value_counts(logs, spec, features)
+    if rows_bound is not None and rows_bound <= PLAIN_WINDOW_MAX_KEYS:
+        return rank_counts_with_window(counts)
+    return rank_counts(counts, bucket_bits)
 
 
 def distinct_rows(dictionary: DataFrame) -> DataFrame:

@@ -99,22 +99,30 @@ def parse_error_report(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     are reported.  The report reads the log; it drops nothing.
     """
     n_counts = 1 + len(spec.dense)
-    stack = []
+    keys = [spec.day_col, "column"]
+    checks = []
     for i, c in enumerate(spec.raw_columns):
         parsed = parse_count(c) if i < n_counts else parse_hex_key(c)
-        stack.append(F.struct(F.lit(c).alias("column"), F.col(c).alias("value"),
-                              parsed.isNull().alias("bad")))
-    long = (raw.select(spec.day_col, F.explode(F.array(*stack)).alias("s"))
-            .select(spec.day_col, "s.column", "s.value", "s.bad")
-            .where(F.col("value").isNotNull()))
-    keys = [spec.day_col, "column"]
-    totals = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count(F.when(F.col("bad"), F.lit(1))).alias("bad"))
-    # Smallest distinct bad values per (day, column): a top-k window, which
-    # Spark limits per group before the shuffle, so no group is gathered whole.
+        checks.append((c, F.col(c).isNotNull() & parsed.isNull()))
+    # Counts: one aggregate per day with two conditional counts per column,
+    # so the log is never multiplied by the number of columns.
+    aggs = []
+    for c, bad in checks:
+        aggs += [F.count(c).alias(f"{c}__present"), F.count(F.when(bad, 1)).alias(f"{c}__bad")]
+    per_day = raw.groupBy(spec.day_col).agg(*aggs)
+    totals = per_day.select(spec.day_col, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"{c}__present").alias("present"),
+                 F.col(f"{c}__bad").alias("bad")) for c, _ in checks])).alias("s")) \
+        .select(spec.day_col, "s.*")
+    # Examples: only the rejected values are turned into rows, deduplicated,
+    # and the smallest few kept per (day, column) by a top-k window, which
+    # Spark limits per group before the shuffle.
+    rejected = F.filter(F.array(*[F.struct(F.lit(c).alias("column"),
+                                           F.col(c).alias("value"), bad.alias("bad"))
+                                  for c, bad in checks]), lambda x: x["bad"])
     order = Window.partitionBy(*keys).orderBy("value")
-    smallest = (long.where(F.col("bad")).select(*keys, "value").distinct()
+    smallest = (raw.select(spec.day_col, F.explode(rejected).alias("s"))
+                .select(spec.day_col, "s.column", "s.value").distinct()
                 .withColumn("__n", F.row_number().over(order))
                 .where(F.col("__n") <= examples)
                 .groupBy(*keys)

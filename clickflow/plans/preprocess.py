@@ -130,14 +130,15 @@ def compact_job(spark: SparkSession, src_path: str, dst_path: str,
 
 
 def write_dictionary(dictionary: DataFrame, dst_path: str, mode: str = "overwrite") -> None:
-    """Store a dictionary partitioned by feature, each feature in rank order.
+    """Store a dictionary partitioned by feature, each file in rank order.
 
-    Range partitioning on ``(feature, frequency_rank)`` keeps files balanced
-    and sorted, so a rank filter skips whole row groups on read.
+    The rebalance hint lets adaptive execution size the write tasks (a
+    feature with very many keys is split over several files, small ones are
+    combined); sorting within files by rank lets a rank filter skip whole
+    row groups on read.
     """
-    n = dictionary.sparkSession.conf.get("spark.sql.shuffle.partitions")
     (dictionary.select(*dicts.DICTIONARY_COLUMNS)
-     .repartitionByRange(int(n), "feature", "frequency_rank")
+     .hint("rebalance", "feature")
      .sortWithinPartitions("feature", "frequency_rank")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("feature").parquet(dst_path))
@@ -151,7 +152,9 @@ def build_dictionaries_job(spark: SparkSession, src_path: str, dst_path: str,
     Only the features built are replaced in the target store.
     """
     typed = read_typed_log(spark, src_path, spec)
-    write_dictionary(dicts.build_dictionaries(typed, spec, features), dst_path)
+    dictionary = dicts.build_dictionaries(spread_rows(typed), spec, features,
+                                          rows_bound=typed.count())
+    write_dictionary(dictionary, dst_path)
     out = read_dictionary(spark, dst_path)
     if features is not None:
         out = out.where(F.col("feature").isin(list(features)))
@@ -169,7 +172,9 @@ def merge_dictionary_job(spark: SparkSession, saved_path: str, typed_path: str,
     """
     saved = read_dictionary(spark, saved_path).where(~F.col("feature").isin(list(features)))
     kept = dicts.trusted_dictionary(saved)
-    fresh = dicts.build_dictionaries(read_typed_log(spark, typed_path, spec), spec, features)
+    typed = read_typed_log(spark, typed_path, spec)
+    fresh = dicts.build_dictionaries(spread_rows(typed), spec, features,
+                                     rows_bound=typed.count())
     write_dictionary(kept.unionByName(fresh), dst_path)
     return read_dictionary(spark, dst_path)
 
