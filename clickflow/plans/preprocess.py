@@ -21,7 +21,7 @@ from clickflow.operators.encode import (
     kept_sizes,
 )
 from clickflow.operators.logs import parse_logs, quarantine_lines, repack_lines, well_formed_lines
-from clickflow.sources.sinks import spread_over_files, write_partitioned
+from clickflow.sources.sinks import files_for, spread_over_files, write_partitioned
 from clickflow.sources.tables import (
     filter_date,
     filter_day,
@@ -111,7 +111,7 @@ def parse_job(spark: SparkSession, src_path: str, dst_path: str,
     typed = parse_logs(spread_rows(raw), spec)
     if limit is not None:
         typed = typed.limit(int(limit))
-    write_partitioned(typed, dst_path, spec.date_col, mode, files)
+    write_partitioned(typed, dst_path, spec.date_col, mode, files_for(spark, src_path, files))
     out = read_typed_log(spark, dst_path, spec)
     if day is not None:
         date = F.date_add(F.lit(spec.base_date).cast("date"), int(day_label(day)))
@@ -124,7 +124,7 @@ def compact_job(spark: SparkSession, src_path: str, dst_path: str,
                 spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Rewrite the typed log by date into at most ``files`` files per date."""
     typed = read_typed_log(spark, src_path, spec)
-    (spread_over_files(typed, spec.date_col, files)
+    (spread_over_files(typed, spec.date_col, files_for(spark, src_path, files))
      .write.mode("overwrite").partitionBy(spec.date_col).parquet(dst_path))
     return read_typed_log(spark, dst_path, spec)
 
@@ -204,7 +204,8 @@ def encode_job(spark: SparkSession, logs_path: str, dicts_path: str, dst_path: s
     logs = filter_date(read_typed_log(spark, logs_path, spec), date, spec.date_col)
     encoded = encode_categoricals(spread_rows(logs), kept, spec, kept_sizes(kept),
                                   broadcast_budget)
-    write_partitioned(encoded, dst_path, spec.date_col, "overwrite", files)
+    write_partitioned(encoded, dst_path, spec.date_col, "overwrite",
+                      files_for(spark, logs_path, files))
     return filter_date(read_encoded_log(spark, dst_path, spec), date, spec.date_col)
 
 

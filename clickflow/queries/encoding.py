@@ -32,7 +32,7 @@ from clickflow.queries.sql_parts import (
     encoded_select,
 )
 from clickflow.session import scratch_path, table_path
-from clickflow.sources.sinks import write_partitioned
+from clickflow.sources.sinks import files_for, write_partitioned
 from clickflow.sources.tables import (
     read_dictionary,
     read_encoded_log,
@@ -152,7 +152,8 @@ def encode_with_saved_dictionary(spark: SparkSession, tables_dir: str,
     """Encode with the dictionary saved with the model, after checking it."""
     encoded = encode_saved(spark, tables_dir, model_id=model_id)
     dst = scratch_path(spark, "encoded")
-    write_partitioned(encoded, dst, "date")
+    files = files_for(spark, table_path(tables_dir, "typed_log"), 10)
+    write_partitioned(encoded, dst, "date", files=files)
     return read_encoded_log(spark, dst)
 
 

@@ -18,7 +18,7 @@ from clickflow.operators.logs import parse_logs
 from clickflow.queries.encoding import encode_saved
 from clickflow.session import scratch_path, table_path
 from clickflow.spec import DEFAULT_SPEC
-from clickflow.sources.sinks import write_partitioned
+from clickflow.sources.sinks import files_for, write_partitioned
 from clickflow.sources.tables import (
     read_click_log,
     read_embedding_vectors,
@@ -65,7 +65,8 @@ def score(spark: SparkSession, tables_dir: str, logs: DataFrame | None = None,
 def score_clicks(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
     """Score every impression of the typed log; the scores are written by date."""
     dst = scratch_path(spark, "scores")
-    write_partitioned(score(spark, tables_dir, model_id=model_id), dst, "date")
+    files = files_for(spark, table_path(tables_dir, "typed_log"), 10)
+    write_partitioned(score(spark, tables_dir, model_id=model_id), dst, "date", files=files)
     return spark.read.schema("date date, label int, logit double").parquet(dst).select(
         "date", "label", "logit")
 
