@@ -119,7 +119,13 @@ def load_checkpoint(spec_df: DataFrame, weights_df: DataFrame,
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors (once per Spark context)."""
+    """Make this package importable by local Python workers (once per context).
+
+    When the session's checkpoint root is a local folder (local mode), the
+    package is zipped there and added with ``addPyFile``.  On a cluster the
+    package is deployed with the application (``--py-files`` or installed on
+    the executors), and nothing is written.
+    """
     import os
     import shutil
 
@@ -128,14 +134,15 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_clickflow_shipped", False):
         return
-    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     root = scratch_path(spark, "pyfiles")
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        import tempfile
-        local_root = tempfile.mkdtemp(prefix="clickflow-pkg-")
-    os.makedirs(local_root, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local_root, "clickflow"), "zip",
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if "://" in root:
+        sc._clickflow_shipped = True
+        return
+    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.makedirs(root, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(root, "clickflow"), "zip",
                                   root_dir=os.path.dirname(pkg_dir),
                                   base_dir=os.path.basename(pkg_dir))
     sc.addPyFile(archive)
