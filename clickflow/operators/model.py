@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,9 @@ DEFAULT_EMBEDDING_BUDGET_BYTES = 256 * 1024 * 1024
 # Rows per NumPy chunk inside a worker, bounding its working memory.
 CHUNK_ROWS = 4096
 
+# One partial sum: the rows it covers and its float64 gradient sums as bytes.
+BLOB_SCHEMA = pa.schema([("rows", pa.int64()), ("grad", pa.binary())])
+
 
 @dataclass
 class Checkpoint:
@@ -264,8 +268,8 @@ def apply_model(rows: DataFrame, ckpt: Checkpoint, output: str = "logit",
     return rows.select(*cols).mapInArrow(fn, schema)
 
 
-def _gradient_rows(layers_bc, n_features: int, dim: int, names: list[str]):
-    """mapInArrow function: per-partition gradient sums, one row per weight row."""
+def _gradient_blobs(layers_bc, n_features: int, dim: int):
+    """mapInArrow function: one row per task with its row count and gradient sums."""
 
     def run(batches):
         import pyarrow as pa
@@ -286,37 +290,81 @@ def _gradient_rows(layers_bc, n_features: int, dim: int, names: list[str]):
                                    .to_numpy(zero_copy_only=False), dtype=np.float64)
                 _, dg, fg, _ = network.gradient_sums(dense, emb, label, dense_layers,
                                                      final_layers)
-                grads = dg + fg
-                sums = grads if sums is None else [(a + c, b + d) for (a, b), (c, d)
-                                                   in zip(sums, grads)]
+                flat = np.concatenate([a.ravel() for w, b in dg + fg for a in (w, b)])
+                sums = flat if sums is None else sums + flat
                 total += n
-        if total == 0:
+        if total:
+            yield pa.RecordBatch.from_pydict({"rows": [total], "grad": [sums.tobytes()]},
+                                             schema=BLOB_SCHEMA)
+
+    return run
+
+
+def _add_blobs(batches):
+    """mapInArrow function: add every blob of a partition into one."""
+    import pyarrow as pa
+
+    total, sums = 0, None
+    for batch in batches:
+        for n, blob in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            g = np.frombuffer(blob, dtype=np.float64)
+            sums = g.copy() if sums is None else sums + g
+            total += n
+    if total:
+        yield pa.RecordBatch.from_pydict({"rows": [total], "grad": [sums.tobytes()]},
+                                         schema=BLOB_SCHEMA)
+
+
+def _split_blob(shapes: list[tuple[str, int, int]]):
+    """mapInArrow function: the final sum as one mean-gradient row per weight row."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        total, sums = 0, None
+        for batch in batches:
+            for n, blob in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                g = np.frombuffer(blob, dtype=np.float64)
+                sums = g.copy() if sums is None else sums + g
+                total += n
+        if not total:
             return
-        tensors, rows, counts, values = [], [], [], []
-        for name, (gw, gb) in zip(names, sums):
-            for r in range(gw.shape[0]):
+        mean = sums / total
+        tensors, rows, values, pos = [], [], [], 0
+        for name, out_n, in_n in shapes:
+            for r in range(out_n):
                 tensors.append(f"{name}.weight")
                 rows.append(r)
-                values.append(gw[r].tolist())
+                values.append(mean[pos:pos + in_n].tolist())
+                pos += in_n
             tensors.append(f"{name}.bias")
             rows.append(0)
-            values.append(gb.tolist())
-        counts = [total] * len(tensors)
+            values.append(mean[pos:pos + out_n].tolist())
+            pos += out_n
         yield pa.RecordBatch.from_pydict(
-            {"tensor": tensors, "row": rows, "rows": counts, "grad": values},
+            {"tensor": tensors, "row": rows, "rows": [total] * len(rows), "grad": values},
             schema=pa.schema([("tensor", pa.string()), ("row", pa.int32()),
                               ("rows", pa.int64()), ("grad", pa.list_(pa.float64()))]))
 
     return run
 
 
+def tree_sum(blobs: DataFrame) -> DataFrame:
+    """Add ``(rows, grad)`` blobs in two levels: about sqrt(n) partial sums, then one."""
+    import math
+
+    n = max(1, blobs.rdd.getNumPartitions())
+    fan_in = max(1, int(math.ceil(math.sqrt(n))))
+    return blobs.repartition(fan_in).mapInArrow(_add_blobs, "rows bigint, grad binary")
+
+
 def batch_gradients(rows: DataFrame, ckpt: Checkpoint) -> DataFrame:
     """Mean log-loss gradient of every layer weight row over labelled ``rows``.
 
-    Each partition returns its gradient sums; Spark adds them element-wise
-    (map-side combined) and divides by the row count once, so uneven
-    partitions carry their right weight and the result does not depend on
-    partitioning.
+    Each task returns one blob of gradient sums; the blobs are added in a
+    two-level tree (about sqrt(tasks) partial sums, then one), so the shuffle
+    carries one row per task instead of one per weight, and the count is
+    divided once at the end.  The result does not depend on partitioning.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -324,19 +372,12 @@ def batch_gradients(rows: DataFrame, ckpt: Checkpoint) -> DataFrame:
     n_features = len(ckpt.spec.sparse_features)
     labelled = rows.where(F.col("label").isNotNull()).select(
         "label", "dense", *[f"__e{i}" for i in range(n_features)])
-    fn = _gradient_rows(bc, n_features, ckpt.spec.embedding_dim,
-                        list(ckpt.spec.layer_shapes()))
-    schema = "tensor string, row int, rows bigint, grad array<double>"
-    parts = labelled.mapInArrow(fn, schema)
-    per_value = (parts.select("tensor", "row", "rows", F.posexplode("grad").alias("pos", "g"))
-                 .groupBy("tensor", "row", "pos")
-                 .agg(F.sum("g").alias("g"), F.sum("rows").alias("rows")))
-    return (per_value.groupBy("tensor", "row")
-            .agg(F.max("rows").alias("rows"),
-                 F.array_sort(F.collect_list(F.struct("pos", (F.col("g") / F.col("rows"))
-                                                      .alias("v")))).alias("__vals"))
-            .select("tensor", "row", F.col("rows").cast("bigint"),
-                    F.transform("__vals", lambda s: s["v"]).alias("grad")))
+    blobs = labelled.mapInArrow(_gradient_blobs(bc, n_features, ckpt.spec.embedding_dim),
+                                "rows bigint, grad binary")
+    shapes = [(name, o, i) for name, (o, i) in ckpt.spec.layer_shapes().items()]
+    return (tree_sum(blobs).coalesce(1)
+            .mapInArrow(_split_blob(shapes),
+                        "tensor string, row int, rows bigint, grad array<double>"))
 
 
 def validate_checkpoint(spec_df: DataFrame, weights_df: DataFrame,
