@@ -74,3 +74,24 @@ def test_sync_appends_missing_days_once(spark, small_tables, out_dir):
     again = sync_partitions(spark, source, target)
     assert again.count() == 0
     assert read_click_log(spark, target).count() == source.count()
+
+
+def test_parse_limit_is_exact(spark, small_tables, out_dir):
+    src = f"{small_tables}/click_log.parquet"
+    assert parse_job(spark, src, os.path.join(out_dir, "five"), limit=5).count() == 5
+    assert parse_job(spark, src, os.path.join(out_dir, "none"), limit=0).count() == 0
+
+
+def test_quarantine_splits_lines(spark, small_tables, out_dir):
+    from clickflow.operators.logs import quarantine_lines, well_formed_lines
+    from clickflow.plans.preprocess import quarantine_job
+    from clickflow.sources.tables import read_log_lines
+
+    lines = read_log_lines(spark, f"{small_tables}/log_lines.parquet")
+    bad = quarantine_job(spark, f"{small_tables}/log_lines.parquet",
+                         os.path.join(out_dir, "q"), os.path.join(out_dir, "clean"))
+    assert bag(bad.collect()) == bag(quarantine_lines(lines).collect())
+    clean = read_click_log(spark, os.path.join(out_dir, "clean"))
+    assert clean.count() == well_formed_lines(lines).count()
+    assert clean.count() + bad.count() == lines.count()
+    assert clean.where(F.col("_c0") == "label").count() == 0
