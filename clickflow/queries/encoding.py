@@ -17,6 +17,7 @@ from clickflow.operators.encode import lookup_feature_keys as lookup_with
 from clickflow.operators.features import embedding_sizes as sizes_of
 from clickflow.operators.features import feature_cardinality as cardinality_of
 from clickflow.operators.features import featurize
+from clickflow.operators.model import select_spec_row
 from clickflow.plans.preprocess import (
     build_dictionaries_job,
     encode_job,
@@ -62,19 +63,6 @@ def model_thresholds(spec_row) -> tuple[int | None, float | None]:
     return spec_row["max_rank"], spec_row["max_coverage"]
 
 
-def select_model(spec_df: DataFrame, model_id: int | None = None):
-    """The spec row of ``model_id``, or of the only model when not given."""
-    if model_id is not None:
-        rows = spec_df.where(F.col("model_id") == F.lit(model_id)).collect()
-        if not rows:
-            raise ValueError(f"no model {model_id} in model_spec")
-        return rows[0]
-    rows = spec_df.limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError("model_spec holds several models; pass model_id")
-    return rows[0]
-
-
 def stored_saved_kept(spark: SparkSession, tables_dir: str,
                       model_id: int | None = None) -> DataFrame:
     """The saved dictionary, checked and pruned as the model was encoded.
@@ -82,8 +70,8 @@ def stored_saved_kept(spark: SparkSession, tables_dir: str,
     Exact repeats count once; conflicting rows fail.  The kept keys are
     written to a scratch table so the lookups read them once each.
     """
-    spec_row = select_model(read_model_spec(spark, table_path(tables_dir, "model_spec")),
-                            model_id)
+    spec_row = select_spec_row(read_model_spec(spark, table_path(tables_dir, "model_spec")),
+                               model_id)
     max_rank, max_coverage = model_thresholds(spec_row)
     saved = read_dictionary(spark, table_path(tables_dir, "feature_dictionary"))
     trusted = dicts.trusted_dictionary(saved)
