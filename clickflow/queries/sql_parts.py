@@ -1,4 +1,4 @@
-"""Pieces of the reference SQL statements that several queries share.
+"""Pieces of the SQL statements, stating query results, that several queries share.
 
 They are plain SQL text over views named after the tables; each query's
 module combines them into a top-level ``*_SQL`` constant.

@@ -69,8 +69,8 @@ DICTIONARY_SCHEMA = T.StructType([
     T.StructField("frequency_cumsum_share_pct", T.DoubleType()),
 ])
 
-# Pruning the reference pipeline applies before encoding: keep at most this
-# many keys per feature, and only keys within this cumulative share.
+# Default pruning before encoding: keep at most this many keys per feature,
+# and only keys within this cumulative share.
 DEFAULT_MAX_RANK = 100_000
 DEFAULT_MAX_COVERAGE = 0.95
 

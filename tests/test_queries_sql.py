@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, on the smallest tables and the odd ones.
+"""Queries against the SQL that states their results, on the smallest and the odd tables.
 
 The odd tables carry NULLs, repeated rows and repeated keys.
 """
