@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.model_math import log_loss, sigmoid
 
-# Logit buckets per unit for the ranking sums (order-preserving; see auc_by_date).
-AUC_BUCKETS_PER_UNIT = 16
-
 
 def evaluate_log_loss(scored: DataFrame) -> DataFrame:
     """Mean log loss per date, plus one row with date NULL over all rows."""
@@ -20,33 +17,35 @@ def evaluate_log_loss(scored: DataFrame) -> DataFrame:
     return out.select("date", F.col("rows").cast("bigint"), "mean_loss")
 
 
-def auc_by_date(scored: DataFrame) -> DataFrame:
+def auc_by_date(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     """Area under the ROC curve per date, ties counting one half.
 
-    Exact rank statistic computed without sorting a whole date in one task:
-    rows are counted per distinct logit, logits are grouped in
-    order-preserving buckets, a small window over a date's buckets gives the
-    negatives below each bucket, and a window within one bucket gives the
-    negatives below each logit.
+    Exact rank statistic with a distributed prefix sum, so no task sorts a
+    whole date: rows are first counted per distinct logit, the counts are
+    range-partitioned on ``(date, logit)`` (balanced by sampling), each range
+    partition's negatives are totalled, a small window over those totals gives
+    the negatives before each partition, and a window within each partition
+    gives the negatives below each logit.
     """
     labelled = scored.where(F.col("label").isNotNull())
     per_logit = labelled.groupBy("date", "logit").agg(
         F.count(F.when(F.col("label") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("label") != 1, 1)).alias("neg"))
-    per_logit = per_logit.withColumn(
-        "__bucket", F.floor(F.col("logit") * F.lit(float(AUC_BUCKETS_PER_UNIT))))
-    per_bucket = per_logit.groupBy("date", "__bucket").agg(F.sum("neg").alias("__nb"))
-    before_bucket = (Window.partitionBy("date").orderBy("__bucket")
-                     .rowsBetween(Window.unboundedPreceding, -1))
-    per_bucket = per_bucket.select(
-        "date", "__bucket",
-        F.coalesce(F.sum("__nb").over(before_bucket), F.lit(0)).alias("__neg_before_b"))
-    before_logit = (Window.partitionBy("date", "__bucket").orderBy("logit")
+    n = partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (per_logit.repartitionByRange(n, "date", "logit")
+              .withColumn("__part", F.spark_partition_id()))
+    before_part = (Window.partitionBy("date").orderBy("__part")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (ranged.groupBy("date", "__part").agg(F.sum("neg").alias("__neg_part"))
+               .select("date", "__part",
+                       F.coalesce(F.sum("__neg_part").over(before_part), F.lit(0))
+                       .alias("__neg_before_part")))
+    before_logit = (Window.partitionBy("date", "__part").orderBy("logit")
                     .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = (per_logit.join(per_bucket, ["date", "__bucket"])
-              .withColumn("__neg_below",
-                          F.col("__neg_before_b")
-                          + F.coalesce(F.sum("neg").over(before_logit), F.lit(0))))
+    ranked = (ranged.withColumn("__neg_within",
+                                F.coalesce(F.sum("neg").over(before_logit), F.lit(0)))
+              .join(offsets, ["date", "__part"])
+              .withColumn("__neg_below", F.col("__neg_before_part") + F.col("__neg_within")))
     per_date = ranked.groupBy("date").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         F.sum(F.col("pos") * (F.col("__neg_below") + F.lit(0.5) * F.col("neg")))
