@@ -68,7 +68,7 @@ def _fk(feature: str, key) -> "F.Column":
 
 def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table: DataFrame,
                  sizes: Mapping[str, int], budget_rows: int,
-                 row_hash: str | None = None) -> DataFrame:
+                 row_hash: str | None = None, key_is_order: bool = False) -> DataFrame:
     """Left lookups of several key columns in one long ``(feature, key)`` table.
 
     ``lookups`` lists ``(feature, key column, output column)``; ``table``
@@ -78,6 +78,10 @@ def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table:
     broadcast is reused by every lookup; colder keys of a larger feature are
     shuffle-joined, with rows that need no probe spread over many slots.  An
     output is NULL when the key is NULL or absent.
+
+    With ``key_is_order`` (the key is its own order, as an embedding index
+    is) a row knows whether it needs the shuffled lookup before any join, so
+    the shuffled lookups run first, while rows carry no looked-up values yet.
     """
     cut = broadcast_cut(sizes, budget_rows)
     split = [f for f, _, _ in lookups if sizes.get(f, 0) > cut]
@@ -89,6 +93,27 @@ def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table:
     hot = F.broadcast(table.where(F.col("order") <= F.lit(cut))
                       .select(F.struct("feature", "key").alias("__fk"),
                               F.col("value").alias("__v")))
+    if key_is_order:
+        for feature, key_col, out_col in lookups:
+            if feature in split:
+                rest = table.where((F.col("feature") == F.lit(feature))
+                                   & (F.col("order") > F.lit(cut)))
+                needs = F.col(key_col).isNotNull() & (F.col(key_col) > F.lit(cut))
+                out = _shuffled_rest(out.withColumn(out_col, F.lit(None).cast(
+                    table.schema["value"].dataType)), key_col, rest, out_col, hash_col, needs)
+        for feature, key_col, out_col in lookups:
+            if sizes.get(feature, 0) == 0:
+                if feature not in split:
+                    out = out.withColumn(out_col, F.lit(None).cast(
+                        table.schema["value"].dataType))
+                continue
+            joined = out.join(hot, _fk(feature, F.col(key_col)) == F.col("__fk"), "left")
+            value = (F.coalesce(F.col(out_col), F.col("__v")) if feature in split
+                     else F.col("__v"))
+            out = joined.withColumn(out_col, value).drop("__fk", "__v")
+        if hash_col is not None and row_hash is None:
+            out = out.drop(hash_col)
+        return out
     for feature, key_col, out_col in lookups:
         if sizes.get(feature, 0) == 0:
             out = out.withColumn(out_col, F.lit(None).cast(table.schema["value"].dataType))
@@ -105,9 +130,13 @@ def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table:
 
 
 def _shuffled_rest(df: DataFrame, key_col: str, rest: DataFrame, found: str,
-                   row_hash: str) -> DataFrame:
-    """Look up keys not found in the broadcast table with a shuffle join."""
-    needs_probe = F.col(key_col).isNotNull() & F.col(found).isNull()
+                   row_hash: str, needs_probe=None) -> DataFrame:
+    """Look up keys not found in the broadcast table with a shuffle join.
+
+    Rows that need no probe get a spread-out slot that matches nothing.
+    """
+    if needs_probe is None:
+        needs_probe = F.col(key_col).isNotNull() & F.col(found).isNull()
     slot = F.when(needs_probe, F.lit(0)).otherwise(
         F.lit(1) + F.pmod(F.col(row_hash), F.lit(PROBE_SLOTS))).cast("int")
     cold = rest.select(F.col("key").alias("__kc"), F.col("value").alias("__vc"),

@@ -183,7 +183,7 @@ def attach_embeddings(rows: DataFrame, sparse_col: str, features: list[str],
     out = rows.select("*", *idx_cols)
     lookups = [(f, f"__k{i}", f"{prefix}{i}") for i, f in enumerate(features)]
     budget_rows = max(1, budget_bytes // (4 * dim + 48))
-    out = keyed_lookup(out, lookups, table, sizes, budget_rows)
+    out = keyed_lookup(out, lookups, table, sizes, budget_rows, key_is_order=True)
     checked = []
     for i, f in enumerate(features):
         vec = F.col(f"{prefix}{i}")

@@ -96,3 +96,25 @@ def test_resumed_run_equals_unbroken_run(spark, small_tables, out_dir):
     for (w1, b1), (w2, b2) in zip(unbroken.dense + unbroken.final,
                                   resumed.dense + resumed.final):
         assert np.allclose(w1, w2, rtol=1e-6, atol=1e-9)
+
+
+def test_vectors_beyond_the_broadcast_budget_are_joined_the_same(spark, small_tables):
+    ckpt, vectors = model_queries.load_saved(spark, small_tables)
+    rows, _ = model_queries.model_inputs(spark, small_tables, with_vectors=False)
+    features = list(ckpt.spec.sparse_features)
+    table, sizes = model.embedding_table(vectors), model.table_sizes(vectors)
+    whole = model.attach_embeddings(rows, "sparse", features, table, sizes,
+                                    ckpt.spec.embedding_dim)
+    split = model.attach_embeddings(rows, "sparse", features, table, sizes,
+                                    ckpt.spec.embedding_dim, budget_bytes=20_000)
+    cols = ["date", "label", "sparse"] + [f"__e{i}" for i in range(len(features))]
+
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    assert sorted(map(key, whole.select(*cols).collect())) == \
+        sorted(map(key, split.select(*cols).collect()))
+    from clickflow.operators.encode import broadcast_cut
+
+    budget_rows = 20_000 // (4 * ckpt.spec.embedding_dim + 48)
+    assert broadcast_cut(sizes, budget_rows) < max(sizes.values())
