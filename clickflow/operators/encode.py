@@ -44,6 +44,20 @@ def kept_sizes(kept: DataFrame) -> dict[str, int]:
             kept.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def bounded_sizes(kept: DataFrame, max_rank: int | None, features,
+                  budget: int = DEFAULT_BROADCAST_BUDGET) -> dict[str, int]:
+    """Kept keys per feature, or their proven bound when that already fits.
+
+    With ``max_rank`` set and ``features * max_rank`` within the broadcast
+    budget, the rank bound alone proves every kept table broadcastable, so
+    no counting job is needed; otherwise the kept keys are counted.
+    """
+    features = list(features)
+    if max_rank is not None and len(features) * int(max_rank) <= budget:
+        return {f: int(max_rank) for f in features}
+    return kept_sizes(kept)
+
+
 def broadcast_cut(sizes: Mapping[str, int], budget: int = DEFAULT_BROADCAST_BUDGET) -> int:
     """Largest rank cut ``c`` with ``sum(min(size, c))`` within ``budget``.
 

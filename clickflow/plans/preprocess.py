@@ -17,8 +17,8 @@ from clickflow.functions.parsing import date_to_day_label, day_label
 from clickflow.operators import dictionary as dicts
 from clickflow.operators.encode import (
     DEFAULT_BROADCAST_BUDGET,
+    bounded_sizes,
     encode_categoricals,
-    kept_sizes,
 )
 from clickflow.operators.logs import parse_logs, quarantine_lines, repack_lines, well_formed_lines
 from clickflow.sources.sinks import files_for, spread_over_files, write_partitioned
@@ -202,8 +202,8 @@ def encode_job(spark: SparkSession, logs_path: str, dicts_path: str, dst_path: s
         build_dictionaries_job(spark, logs_path, dicts_path, spec=spec)
     kept = kept_dictionary(read_dictionary(spark, dicts_path), max_rank, max_coverage)
     logs = filter_date(read_typed_log(spark, logs_path, spec), date, spec.date_col)
-    encoded = encode_categoricals(spread_rows(logs), kept, spec, kept_sizes(kept),
-                                  broadcast_budget)
+    sizes = bounded_sizes(kept, max_rank, spec.sparse, broadcast_budget)
+    encoded = encode_categoricals(spread_rows(logs), kept, spec, sizes, broadcast_budget)
     write_partitioned(encoded, dst_path, spec.date_col, "overwrite",
                       files_for(spark, logs_path, files))
     return filter_date(read_encoded_log(spark, dst_path, spec), date, spec.date_col)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.model_math import MISSING_INDEX, UNKNOWN_INDEX
 from clickflow.operators import dictionary as dicts
-from clickflow.operators.encode import encode_categoricals as encode_with, kept_sizes
+from clickflow.operators.encode import bounded_sizes
+from clickflow.operators.encode import encode_categoricals as encode_with
 from clickflow.operators.encode import lookup_feature_keys as lookup_with
 from clickflow.operators.features import embedding_sizes as sizes_of
 from clickflow.operators.features import feature_cardinality as cardinality_of
@@ -85,8 +86,11 @@ def encode_saved(spark: SparkSession, tables_dir: str, logs: DataFrame | None =
     """Typed rows encoded with the model's saved dictionary (lazy)."""
     if logs is None:
         logs = read_typed_log(spark, table_path(tables_dir, "typed_log"), spec)
+    spec_row = select_spec_row(read_model_spec(spark, table_path(tables_dir, "model_spec")),
+                               model_id)
     kept = stored_saved_kept(spark, tables_dir, model_id)
-    return encode_with(spread_rows(logs), kept, spec, kept_sizes(kept))
+    sizes = bounded_sizes(kept, spec_row["max_rank"], spec.sparse)
+    return encode_with(spread_rows(logs), kept, spec, sizes)
 
 
 def encode_fresh(spark: SparkSession, tables_dir: str,
@@ -96,7 +100,8 @@ def encode_fresh(spark: SparkSession, tables_dir: str,
     """Typed rows encoded with a freshly built, stored dictionary (lazy)."""
     kept = stored_fresh_kept(spark, tables_dir, max_rank, max_coverage)
     logs = read_typed_log(spark, table_path(tables_dir, "typed_log"), spec)
-    return encode_with(spread_rows(logs), kept, spec, kept_sizes(kept))
+    return encode_with(spread_rows(logs), kept, spec,
+                       bounded_sizes(kept, max_rank, spec.sparse))
 
 
 ENCODE_CATEGORICALS_SQL = encoded_select("SELECT * FROM typed_log", KEPT_FRESH_SQL)
