@@ -51,7 +51,8 @@ CASES = [
     (encoding.embedding_sizes, encoding.EMBEDDING_SIZES_SQL),
 ]
 
-# Queries that read the saved dictionary, which must hold no conflicting rows.
+# Queries that read the saved dictionary (repeated rows count once; a key
+# with two different rows would fail them).
 SAVED_CASES = [
     (dictionaries.merge_feature_dictionary, dictionaries.MERGE_FEATURE_DICTIONARY_SQL),
     (encoding.encode_with_saved_dictionary, encoding.ENCODE_WITH_SAVED_DICTIONARY_SQL),
@@ -64,7 +65,8 @@ def test_query_matches_sql(spark, small_tables, query, sql):
     assert_same_as_sql(query(spark, small_tables), duck(small_tables), sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES, ids=lambda c: getattr(c, "__name__", ""))
+@pytest.mark.parametrize("query,sql", CASES + SAVED_CASES,
+                         ids=lambda c: getattr(c, "__name__", ""))
 def test_query_matches_sql_on_odd_rows(spark, data_dir, query, sql):
     odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(
         os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
