@@ -148,6 +148,56 @@ def batch_gradients(spark: SparkSession, tables_dir: str, date=None,
     return model.batch_gradients(rows, ckpt)
 
 
+VALIDATE_CHECKPOINT_SQL = """
+    WITH layers AS (
+        SELECT model_id, 'dense' AS stack, i - 1 AS l, dense_layers[i] AS o,
+            CASE WHEN i = 1 THEN dense_in ELSE dense_layers[i - 1] END AS n_in
+        FROM (SELECT *, unnest(generate_series(1, len(dense_layers))) AS i FROM model_spec)
+        UNION ALL
+        SELECT model_id, 'final' AS stack, i - 1 AS l, final_layers[i] AS o,
+            CASE WHEN i = 1
+                 THEN embedding_dim + (len(sparse_features) + 1) * len(sparse_features) // 2
+                 ELSE final_layers[i - 1] END AS n_in
+        FROM (SELECT *, unnest(generate_series(1, len(final_layers))) AS i FROM model_spec)),
+    expected AS (
+        SELECT model_id, stack || '.' || l || '.weight' AS tensor, o AS n_rows, n_in AS width
+        FROM layers
+        UNION ALL
+        SELECT model_id, stack || '.' || l || '.bias', 1, o FROM layers),
+    present AS (
+        SELECT model_id, tensor, count(*) AS n, count(DISTINCT "row") AS d,
+            min("row") AS lo, max("row") AS hi, min(len(weights)) AS wmin,
+            max(len(weights)) AS wmax,
+            count(*) FILTER (WHERE len(adam_m) <> len(weights)
+                             OR len(adam_v) <> len(weights)) AS bad
+        FROM model_weights WHERE model_id IN (SELECT model_id FROM model_spec)
+        GROUP BY model_id, tensor),
+    tensors AS (
+        SELECT coalesce(e.model_id, p.model_id) AS model_id,
+            coalesce(e.tensor, p.tensor) AS item,
+            coalesce(e.n_rows IS NOT NULL AND p.n IS NOT NULL AND p.n = e.n_rows
+                AND p.d = e.n_rows AND p.lo = 0 AND p.hi = e.n_rows - 1
+                AND p.wmin = e.width AND p.wmax = e.width AND p.bad = 0, false) AS ok
+        FROM expected e FULL OUTER JOIN present p
+            ON e.model_id = p.model_id AND e.tensor = p.tensor),
+    tables AS (
+        SELECT model_id, feature, count(*) AS n, count(DISTINCT idx) AS d, min(idx) AS lo,
+            max(idx) AS hi, min(len(vector)) AS vmin, max(len(vector)) AS vmax
+        FROM embedding_vectors GROUP BY model_id, feature),
+    features AS (
+        SELECT model_id, embedding_dim, unnest(sparse_features) AS feature FROM model_spec)
+    SELECT model_id, item, ok FROM tensors
+    UNION ALL
+    SELECT model_id, 'spec',
+        coalesce(dense_layers[-1] = embedding_dim AND final_layers[-1] = 1, false)
+    FROM model_spec
+    UNION ALL
+    SELECT f.model_id, 'embedding.' || f.feature,
+        coalesce(t.lo = 0 AND t.hi = t.n - 1 AND t.d = t.n AND t.vmin = f.embedding_dim
+                 AND t.vmax = f.embedding_dim, false)
+    FROM features f LEFT JOIN tables t ON f.model_id = t.model_id AND f.feature = t.feature"""
+
+
 def validate_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape check of every saved model's tensors and embedding tables."""
     return model.validate_checkpoint(

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from clickflow.queries import dictionaries, encoding, logs, reports
+from clickflow.queries import dictionaries, encoding, logs, model, reports
 from tests.helpers import assert_same_as_sql, duck
 
 CASES = [
@@ -49,6 +49,8 @@ CASES = [
     (encoding.featurize_examples, encoding.FEATURIZE_EXAMPLES_SQL),
     (encoding.feature_cardinality, encoding.FEATURE_CARDINALITY_SQL),
     (encoding.embedding_sizes, encoding.EMBEDDING_SIZES_SQL),
+    (model.validate_checkpoint, model.VALIDATE_CHECKPOINT_SQL),
+    (model.inspect_embeddings, model.INSPECT_EMBEDDINGS_SQL),
 ]
 
 # Queries that read the saved dictionary (repeated rows count once; a key
