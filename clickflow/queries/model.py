@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import evaluation, model
 from clickflow.functions.model_math import dense_vector
 from clickflow.operators.logs import parse_logs
-from clickflow.queries.encoding import encode_saved
+from clickflow.queries.encoding import ENCODE_WITH_SAVED_DICTIONARY_SQL, encode_saved
 from clickflow.session import scratch_path, table_path
 from clickflow.spec import DEFAULT_SPEC
 from clickflow.sources.sinks import files_for, write_partitioned
@@ -80,6 +80,18 @@ def dense_tower(spark: SparkSession, tables_dir: str, model_id: int | None = Non
     return model.apply_model(rows, ckpt, "v0")
 
 
+_FEATURES = [f"f{i}" for i in range(14, 40)]
+LOOKUP_EMBEDDINGS_SQL = (
+    "WITH e AS (" + ENCODE_WITH_SAVED_DICTIONARY_SQL + "),\n"
+    "v AS (SELECT feature, idx, vector FROM embedding_vectors\n"
+    "      WHERE model_id = (SELECT model_id FROM model_spec))\n"
+    "SELECT e.date, e.label, ["
+    + ", ".join(f"e.{f}_idx" for f in _FEATURES) + "]::INTEGER[] AS sparse, ["
+    + ", ".join(f"v_{f}.vector" for f in _FEATURES) + "] AS embedded\nFROM e\n"
+    + "\n".join(f"LEFT JOIN v v_{f} ON v_{f}.feature = '{f}' AND v_{f}.idx = e.{f}_idx"
+                for f in _FEATURES))
+
+
 def lookup_embeddings(spark: SparkSession, tables_dir: str,
                       model_id: int | None = None) -> DataFrame:
     """The 26 indices of every row and their embedding vectors, in feature order."""

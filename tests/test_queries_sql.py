@@ -51,6 +51,7 @@ CASES = [
     (encoding.embedding_sizes, encoding.EMBEDDING_SIZES_SQL),
     (model.validate_checkpoint, model.VALIDATE_CHECKPOINT_SQL),
     (model.inspect_embeddings, model.INSPECT_EMBEDDINGS_SQL),
+    (model.lookup_embeddings, model.LOOKUP_EMBEDDINGS_SQL),
 ]
 
 # Queries that read the saved dictionary (repeated rows count once; a key
