@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators.encode import keyed_lookup
+from clickflow.session import ship_package
 from clickflow.spec import ModelSpec
 
 # Largest model (in parameters) whose layers are collected and broadcast.
@@ -122,37 +123,6 @@ def load_checkpoint(spec_df: DataFrame, weights_df: DataFrame,
     return ckpt
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by local Python workers (once per context).
-
-    When the session's checkpoint root is a local folder (local mode), the
-    package is zipped there and added with ``addPyFile``.  On a cluster the
-    package is deployed with the application (``--py-files`` or installed on
-    the executors), and nothing is written.
-    """
-    import os
-    import shutil
-
-    from clickflow.session import scratch_path
-
-    sc = spark.sparkContext
-    if getattr(sc, "_clickflow_shipped", False):
-        return
-    root = scratch_path(spark, "pyfiles")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        sc._clickflow_shipped = True
-        return
-    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    os.makedirs(root, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(root, "clickflow"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir),
-                                  base_dir=os.path.basename(pkg_dir))
-    sc.addPyFile(archive)
-    sc._clickflow_shipped = True
-
-
 def embedding_table(vectors: DataFrame, model_id: int | None = None) -> DataFrame:
     """``(feature, key, value, order)`` lookup table of one model's vectors."""
     if model_id is not None:

@@ -100,7 +100,7 @@ def heavy_key_counters(typed: DataFrame, capacity: int,
     ``counter <= true count <= counter + error`` for every key kept, and a
     key missing has a true count of at most ``error`` (= total / (capacity + 1)).
     """
-    from clickflow.operators.model import ship_package
+    from clickflow.session import ship_package
 
     ship_package(typed.sparkSession)
     features = list(spec.sparse)

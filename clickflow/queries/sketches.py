@@ -65,7 +65,7 @@ def approx_similar_keys(spark: SparkSession, tables_dir: str, feature: str = "f1
 def map_log_batches(spark: SparkSession, tables_dir: str, where=None,
                     limit: int | None = None) -> DataFrame:
     """Per-batch summary (rows, labelled, clicks) over the encoded log, in batches of 10,000."""
-    from clickflow.operators.model import ship_package
+    from clickflow.session import ship_package
 
     ship_package(spark)
     return map_batches(encode_fresh(spark, tables_dir), batch_summary,

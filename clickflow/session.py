@@ -8,6 +8,8 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -41,3 +43,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by local Python workers (once per context).
+
+    When the session's checkpoint root is a local folder (local mode), the
+    package is zipped there and added with ``addPyFile``.  On a cluster the
+    package is deployed with the application (``--py-files`` or installed on
+    the executors), and nothing is written.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_clickflow_shipped", False):
+        return
+    root = scratch_path(spark, "pyfiles")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if "://" in root:
+        sc._clickflow_shipped = True
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(root, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(root, "clickflow"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir),
+                                  base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    sc._clickflow_shipped = True
