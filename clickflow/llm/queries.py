@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.llm import language_id, packing, quality, url_rules
+from clickflow.llm import language_id, packing, quality, token_files, url_rules
 from clickflow.llm import license_notices as notices
-from clickflow.session import table_path
+from clickflow.session import scratch_path, table_path
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def compressed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids, written to grammar-compressed files and read back."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(documents(spark, tables_dir), path)
+    return token_files.read_token_files(spark, path)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut and packed into training sequences of 1024 tokens."""
     return packing.pack_documents(documents(spark, tables_dir))
