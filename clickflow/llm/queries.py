@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.llm import language_id, packing, quality, token_files, url_rules
 from clickflow.llm import license_notices as notices
+from clickflow.llm import repeated_lines as lines
 from clickflow.session import scratch_path, table_path
 
 
@@ -63,3 +64,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(pages, rules)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return lines.delete_repeated_lines(docs)
