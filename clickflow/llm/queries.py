@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.llm import language_id, packing, quality, token_files, url_rules
+from clickflow.llm import benchmark_leaks as leaks
 from clickflow.llm import license_notices as notices
 from clickflow.llm import repeated_lines as lines
 from clickflow.session import scratch_path, table_path
@@ -70,3 +71,9 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     return lines.delete_repeated_lines(docs)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return leaks.find_leaks(documents(spark, tables_dir), benchmark)

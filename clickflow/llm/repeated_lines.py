@@ -113,13 +113,18 @@ def _equal_lines(a: Column, b: Column) -> Column:
     return F.when(differs > 0, differs - 1).otherwise(F.size(same)).cast("int")
 
 
-def repeated_ranges(marks: DataFrame) -> DataFrame:
+def first_places(marks: DataFrame) -> DataFrame:
+    """For each fingerprint with several places the first of them, and the lines around it."""
+    place = F.struct("doc_id", "row_key", "line").alias("place")
+    return (marks.groupBy("mark")
+            .agg(F.min(F.struct(place, "before", "after")).alias("first"),
+                 F.count(F.lit(1)).alias("places")).where("places > 1").drop("places"))
+
+
+def repeated_ranges(marks: DataFrame, first: DataFrame) -> DataFrame:
     """``row_key`` and the ``ranges`` of its lines that an earlier place has too."""
-    place = F.struct("doc_id", "row_key", "line")
-    first = (marks.groupBy("mark")
-             .agg(F.min(F.struct(place.alias("place"), "before", "after")).alias("first"),
-                  F.count(F.lit(1)).alias("places")).where("places > 1").drop("places"))
-    later = marks.join(first, "mark").where(place > F.col("first.place"))
+    later = marks.join(first, "mark").where(
+        F.struct("doc_id", "row_key", "line") > F.col("first.place"))
     return (later.select("row_key", F.struct(
         (F.col("line") - _equal_lines(F.col("before"), F.col("first.before"))).alias("from"),
         (F.col("line") + _equal_lines(F.col("after"), F.col("first.after"))).alias("to"))
@@ -165,7 +170,11 @@ def delete_repeated_lines(documents: DataFrame, least_words: int = 50,
     line_marks(keyed.select(F.col("doc_id").cast("long").alias("doc_id"),
                             F.col("text").cast("string").alias("text"),
                             F.col(key).alias("row_key")), least_words).write.parquet(path)
-    found = repeated_ranges(spark.read.schema(MARK_SCHEMA).parquet(path))
+    marks = spark.read.schema(MARK_SCHEMA).parquet(path)
+    # Stored, so that the join below shuffles both sides itself and can split a frequent mark.
+    first_path = scratch_path(spark, "first-lines")
+    first_places(marks).write.parquet(first_path)
+    found = repeated_ranges(marks, spark.read.parquet(first_path))
     joined = keyed.join(found.select(F.col("row_key").alias(key), F.col("ranges").alias(ranges)),
                         key, "left").select(*documents.columns, ranges)
     schema = T.StructType([*documents.schema.fields, T.StructField(count_column, T.IntegerType())])
