@@ -79,7 +79,8 @@ def align(item: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int]:
     width = max(0, len(text) - len(item)) + 2 * edits + 1
     steps = np.arange(width)
     far = len(item) + len(text) + 1
-    padded = np.concatenate([np.full(edits, -1, np.int64), text, np.full(width + edits, -1)])
+    padded = np.concatenate([np.full(edits, -1, np.int64), text,
+                             np.full(width + len(item), -1)])
     # Cell k of row i stands for text position i + k - edits; a match may begin anywhere.
     row = np.where((steps >= edits) & (steps - edits <= len(text)), 0, far)
     for i, ch in enumerate(item.tolist()):

@@ -23,12 +23,11 @@ def plain_distance(item: str, text: str) -> int:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=14))
-def test_alignment_equals_the_whole_table_within_its_edits(item, text):
+@given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=14), st.integers(0, 5))
+def test_alignment_equals_the_whole_table_within_its_edits(item, text, edits):
     numbers = [np.array([ord(c) for c in x], np.uint32) for x in (item, text)]
-    edits = max(2, len(item) - len(text) + 1)
     got, expected = align(*numbers, edits)[0], plain_distance(item, text)
-    assert got == expected if expected <= edits and len(item) <= len(text) else got >= expected
+    assert got == expected if expected <= edits else got > edits
 
 
 def words(rng, n):
