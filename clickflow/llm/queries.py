@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.llm import language_id, packing, quality, token_files, url_rules
 from clickflow.llm import benchmark_leaks as leaks
 from clickflow.llm import license_notices as notices
+from clickflow.llm import near_duplicates as near
 from clickflow.llm import repeated_lines as lines
 from clickflow.session import scratch_path, table_path
 
@@ -77,3 +78,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return leaks.find_leaks(documents(spark, tables_dir), benchmark)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 in 100 of their three-word shingles."""
+    return near.group_near_duplicates(documents(spark, tables_dir), width=3, percent=85)
