@@ -8,6 +8,7 @@ from clickflow.llm import language_id, packing, quality, token_files, url_rules
 from clickflow.llm import benchmark_leaks as leaks
 from clickflow.llm import license_notices as notices
 from clickflow.llm import near_duplicates as near
+from clickflow.llm import order_fingerprints as fingerprints
 from clickflow.llm import repeated_lines as lines
 from clickflow.session import scratch_path, table_path
 
@@ -83,3 +84,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 in 100 of their three-word shingles."""
     return near.group_near_duplicates(documents(spark, tables_dir), width=3, percent=85)
+
+
+def order_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document, compared with an edited text."""
+    return fingerprints.compare_edited(documents(spark, tables_dir))
