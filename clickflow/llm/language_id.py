@@ -98,9 +98,15 @@ class LanguageParser:
         np.cumsum(counts[flat.indices.to_numpy()], axis=0, out=total[1:])
         return np.diff(total[np.concatenate([[0], ends])], axis=0) * self._bits
 
+    def predict_all(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Language and clearness of each text; see :meth:`predict`."""
+        if not self.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
+        return [self.predict(t, b) for t, b in zip(texts, self.bits(pa.array(texts, pa.string())))]
+
     def predict(self, text: str, bits: np.ndarray) -> tuple[str, float]:
         """The cheapest language and how clear it is, from 0 (a tie) to 1."""
-        if not self.languages or not _LETTER.search(text):
+        if not _LETTER.search(text):
             return UNKNOWN, 0.0
         if len(bits) == 1:
             return self.languages[0], 1.0
@@ -126,6 +132,13 @@ def learn_languages(labelled: DataFrame, chars: int = 50_000,
     return tuple((k, " " + " ".join(v)[:share]) for k, v in sorted(found.items()) if any(v))
 
 
+def language_parser(samples: tuple[tuple[str, str], ...]) -> LanguageParser:
+    """This process's parser for the samples, made once."""
+    if samples not in _PARSERS:
+        _PARSERS[samples] = LanguageParser(samples)
+    return _PARSERS[samples]
+
+
 def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every text.
 
@@ -134,20 +147,13 @@ def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...
     cheap languages the first by name wins.  Repeated rows give a row each;
     other columns are ignored.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(samples)
+    ship_package(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(samples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = shared.value
-        if key not in _PARSERS:
-            _PARSERS[key] = LanguageParser(key)
-        parser = _PARSERS[key]
+        parser = language_parser(shared.value)
         for batch in slices(batches):
-            texts = texts_of(batch)
-            found = [parser.predict(t, b)
-                     for t, b in zip(texts, parser.bits(pa.array(texts, pa.string())))] \
-                if parser.languages else [(UNKNOWN, 0.0)] * len(texts)
+            found = parser.predict_all(texts_of(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())],
@@ -155,3 +161,21 @@ def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...
 
     return documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text") \
         .mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(documents: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
+    """The documents, all columns, whose language is known; a null ``lang`` is filled in."""
+    ship_package(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(samples)
+    at = documents.columns.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parser = language_parser(shared.value)
+        for batch in slices(batches):
+            found = pa.array([f[0] for f in parser.predict_all(texts_of(batch))], pa.string())
+            columns = batch.columns
+            columns[at] = pc.coalesce(columns[at], found.cast(columns[at].type))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(
+                pc.not_equal(found, UNKNOWN))
+
+    return documents.mapInArrow(run, documents.schema)

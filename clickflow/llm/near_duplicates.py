@@ -297,7 +297,8 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     pairs = stored(likely(star_pairs(members, stars), classes, percent), "star-pairs")
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
               .union(members.join(stars.where("members > 2"), "bucket").select("node")).distinct())
-    sets = stored(document_sets(documents.join(wanted, "doc_id", "left_semi"), width)
+    # A merge join, as the wanted ids have no bound that would allow to broadcast them.
+    sets = stored(document_sets(documents.join(wanted.hint("merge"), "doc_id", "left_semi"), width)
                   .dropDuplicates(["doc_id"]), "sets")
     links = stored(confirmed(pairs, sets, percent), "confirmed")
     labels = components(links)
