@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import slices, texts_of
+from clickflow.llm.words import held, slices, texts_of
 from clickflow.session import ship_package
 
 #: Length of the q-grams.
@@ -34,7 +34,6 @@ BLOCK_CHARS = 8_000_000
 
 _SLOT_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_INDEXES: dict[tuple, BenchmarkIndex] = {}
 
 
 def _folded_characters() -> np.ndarray:
@@ -232,10 +231,7 @@ def benchmark_blocks(benchmark: DataFrame, edit_share: float) -> Iterator[Benchm
 
 def shared_index(items: tuple, edit_share: float) -> BenchmarkIndex:
     """This process's index of a block, made once."""
-    if (items, edit_share) not in _INDEXES:
-        _INDEXES.clear()
-        _INDEXES[items, edit_share] = BenchmarkIndex(items, edit_share)
-    return _INDEXES[items, edit_share]
+    return held(("benchmark", items, edit_share), lambda: BenchmarkIndex(items, edit_share))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.06) -> DataFrame:

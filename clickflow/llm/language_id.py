@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.quality import bounded_sample
-from clickflow.llm.words import Remembered, slices, texts_of
+from clickflow.llm.words import Remembered, held, slices, texts_of
 from clickflow.session import ship_package
 
 UNKNOWN = "und"
 COUNT = np.dtype("<u4")
 
 _LETTER = re.compile(r"[^\W\d_]")
-_PARSERS: dict[tuple, LanguageParser] = {}
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -77,7 +76,7 @@ def phrases(steps: list[dict[str, int]], text: str) -> int:
 class LanguageParser:
     """Phrase counts of texts against each language's sample."""
 
-    def __init__(self, samples: tuple[tuple[str, str], ...], words: int = 400_000):
+    def __init__(self, samples: tuple[tuple[str, str], ...], words: int = 200_000):
         self.languages = [name for name, _ in samples]
         self._automata = [suffix_automaton(text) for _, text in samples]
         self._bits = np.array([np.log2(len(text) + 2) for _, text in samples])
@@ -134,9 +133,7 @@ def learn_languages(labelled: DataFrame, chars: int = 50_000,
 
 def language_parser(samples: tuple[tuple[str, str], ...]) -> LanguageParser:
     """This process's parser for the samples, made once."""
-    if samples not in _PARSERS:
-        _PARSERS[samples] = LanguageParser(samples)
-    return _PARSERS[samples]
+    return held(("languages", samples), lambda: LanguageParser(samples))
 
 
 def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:

@@ -19,14 +19,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import slices, texts_of
+from clickflow.llm.words import held, slices, texts_of
 from clickflow.session import ship_package
 
 #: Bytes of text compressed at a time.
 BLOCK = 2048
 
-_MODELS: dict[bytes, QualityModel] = {}
-
 
 def blocks(text: str) -> list[bytes]:
     """The UTF-8 bytes of a text in blocks; an empty text has none."""
@@ -138,8 +136,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
         (model.good, model.bad, model.slope, model.intercept))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = shared.value[0] + shared.value[1] + repr(shared.value[2:]).encode()
-        own = _MODELS.setdefault(key, QualityModel(*shared.value))
+        own = held(("quality", shared.value), lambda: QualityModel(*shared.value))
         for batch in slices(batches):
             scores = np.array([own.score(t) for t in texts_of(batch)])
             yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clickflow.llm.words import Remembered
+from clickflow.llm.words import Remembered, held
 
 #: Id appended to every document.
 END_ID = 0
@@ -24,8 +24,6 @@ END_ID = 0
 #: Ids are kept as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_BY_CONTENT: dict[str, TextEncoder] = {}
-
 # Kinds of bytes: ASCII letters, other ASCII, ASCII other than white space.
 _LETTER, _OTHER, _VISIBLE = 1, 2, 4
 _KINDS = np.zeros(256, np.uint8)
@@ -42,9 +40,7 @@ def tokenizer_json(path: str | None = None) -> str:
 
 def text_encoder(content: str) -> TextEncoder:
     """This process's encoder for a tokenizer file's content, made once."""
-    if content not in _BY_CONTENT:
-        _BY_CONTENT[content] = TextEncoder(content)
-    return _BY_CONTENT[content]
+    return held(("tokens", content), lambda: TextEncoder(content))
 
 
 def piece_starts(raw: np.ndarray) -> np.ndarray:
@@ -63,7 +59,7 @@ def piece_starts(raw: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes texts to ids; the strings of special tokens are ordinary text."""
 
-    def __init__(self, content: str, capacity: int = 600_000):
+    def __init__(self, content: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.encode_special_tokens = True

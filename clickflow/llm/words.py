@@ -17,6 +17,20 @@ import pyarrow.compute as pc
 #: Longer words are worked out again each time instead of being remembered.
 LONGEST_REMEMBERED = 64
 
+_HELD: dict = {}
+
+
+def held(key, make: Callable[[], object]):
+    """A large helper that this worker process keeps for later tasks.
+
+    Only the last one is kept, so the jobs of a pipeline, which share their
+    workers, never hold each other's tables.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
 
 class Remembered:
     """A function from lists of distinct words to a byte string for each, with a memory.
