@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.model_math import log_loss, sigmoid
+from clickflow.session import scratch_path
 
 
 def evaluate_log_loss(scored: DataFrame) -> DataFrame:
@@ -32,8 +33,12 @@ def auc_by_date(scored: DataFrame, partitions: int | None = None) -> DataFrame:
         F.count(F.when(F.col("label") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("label") != 1, 1)).alias("neg"))
     n = partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (per_logit.repartitionByRange(n, "date", "logit")
-              .withColumn("__part", F.spark_partition_id()))
+    # Stored once: each evaluation would sample its own range bounds, and the
+    # partition numbers of the two branches below would not match.
+    path = scratch_path(scored.sparkSession, "ranged-logits")
+    (per_logit.repartitionByRange(n, "date", "logit")
+     .withColumn("__part", F.spark_partition_id()).write.parquet(path))
+    ranged = scored.sparkSession.read.parquet(path)
     before_part = (Window.partitionBy("date").orderBy("__part")
                    .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (ranged.groupBy("date", "__part").agg(F.sum("neg").alias("__neg_part"))

@@ -8,6 +8,7 @@ Jobs return a DataFrame over what they wrote, read back from the target.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,13 @@ from clickflow.operators.encode import (
     encode_categoricals,
 )
 from clickflow.operators.logs import parse_logs, quarantine_lines, repack_lines, well_formed_lines
-from clickflow.sources.sinks import files_for, spread_over_files, write_partitioned
+from clickflow.sources.sinks import (
+    files_for,
+    spread_over_files,
+    write_one_partition,
+    write_partitioned,
+    write_whole_table,
+)
 from clickflow.sources.tables import (
     filter_date,
     filter_day,
@@ -54,13 +61,14 @@ def repack_job(spark: SparkSession, src_path: str, dst_path: str,
         lines = lines.where(F.col("day").isin(labels))
     raw = repack_lines(spread_rows(lines), spec)
     if days is None and mode == "overwrite":
-        (spread_over_files(raw, spec.day_col, files)
-         .write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path))
+        write_whole_table(raw, dst_path, spec.day_col, files)
     else:
         write_partitioned(raw, dst_path, spec.day_col, mode, files)
     repacked = read_click_log(spark, dst_path, spec)
     if days is not None:
-        repacked = repacked.where(F.col(spec.day_col).isin([day_label(d) for d in days]))
+        # A listed day without lines keeps its old partition, which isn't part of the result.
+        landed = [r[0] for r in lines.select("day").distinct().collect()]
+        repacked = repacked.where(F.col(spec.day_col).isin(landed))
     return repacked
 
 
@@ -104,19 +112,25 @@ def parse_job(spark: SparkSession, src_path: str, dst_path: str,
     """Repacked log to the typed log, partitioned by ``date``.
 
     ``day`` restricts the run to one day (day 0 included); ``limit`` keeps
-    at most that many rows (only ``None`` means no limit).  Only the dates
-    written are replaced; at most ``files`` files are written per date.
+    at most that many rows (only ``None`` means no limit).  A run over all days
+    replaces the whole target, a run over one day that date, even if it has no
+    rows any more; at most ``files`` files are written per date.
     """
     raw = filter_day(read_click_log(spark, src_path, spec), day, spec.day_col)
     typed = parse_logs(spread_rows(raw), spec)
     if limit is not None:
         typed = typed.limit(int(limit))
-    write_partitioned(typed, dst_path, spec.date_col, mode, files_for(spark, src_path, files))
-    out = read_typed_log(spark, dst_path, spec)
+    files = files_for(spark, src_path, files)
+    if mode != "overwrite" or limit is not None:
+        write_partitioned(typed, dst_path, spec.date_col, mode, files)
+    elif day is None:
+        write_whole_table(typed, dst_path, spec.date_col, files)
+    date = None
     if day is not None:
-        date = F.date_add(F.lit(spec.base_date).cast("date"), int(day_label(day)))
-        out = out.where(F.col(spec.date_col) == date)
-    return out
+        date = dt.date.fromisoformat(str(spec.base_date)) + dt.timedelta(int(day_label(day)))
+        if mode == "overwrite" and limit is None:
+            write_one_partition(typed, dst_path, spec.date_col, str(date), files)
+    return filter_date(read_typed_log(spark, dst_path, spec), date, spec.date_col)
 
 
 def compact_job(spark: SparkSession, src_path: str, dst_path: str,
@@ -129,9 +143,12 @@ def compact_job(spark: SparkSession, src_path: str, dst_path: str,
     return read_typed_log(spark, dst_path, spec)
 
 
-def write_dictionary(dictionary: DataFrame, dst_path: str, mode: str = "overwrite") -> None:
+def write_dictionary(dictionary: DataFrame, dst_path: str, mode: str = "overwrite",
+                     whole: bool = False) -> None:
     """Store a dictionary partitioned by feature, each file in rank order.
 
+    With ``whole`` the target is replaced, otherwise only the features given.
+
     The rebalance hint lets adaptive execution size the write tasks (a
     feature with very many keys is split over several files, small ones are
     combined); sorting within files by rank lets a rank filter skip whole
@@ -140,7 +157,7 @@ def write_dictionary(dictionary: DataFrame, dst_path: str, mode: str = "overwrit
     (dictionary.select(*dicts.DICTIONARY_COLUMNS)
      .hint("rebalance", "feature")
      .sortWithinPartitions("feature", "frequency_rank")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .write.mode(mode).option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("feature").parquet(dst_path))
 
 
@@ -152,9 +169,8 @@ def build_dictionaries_job(spark: SparkSession, src_path: str, dst_path: str,
     Only the features built are replaced in the target store.
     """
     typed = read_typed_log(spark, src_path, spec)
-    dictionary = dicts.build_dictionaries(spread_rows(typed), spec, features,
-                                          rows_bound=typed.count())
-    write_dictionary(dictionary, dst_path)
+    dictionary = dicts.build_dictionaries(spread_rows(typed), spec, features)
+    write_dictionary(dictionary, dst_path, whole=features is None)
     out = read_dictionary(spark, dst_path)
     if features is not None:
         out = out.where(F.col("feature").isin(list(features)))
@@ -173,8 +189,7 @@ def merge_dictionary_job(spark: SparkSession, saved_path: str, typed_path: str,
     saved = read_dictionary(spark, saved_path).where(~F.col("feature").isin(list(features)))
     kept = dicts.trusted_dictionary(saved)
     typed = read_typed_log(spark, typed_path, spec)
-    fresh = dicts.build_dictionaries(spread_rows(typed), spec, features,
-                                     rows_bound=typed.count())
+    fresh = dicts.build_dictionaries(spread_rows(typed), spec, features)
     write_dictionary(kept.unionByName(fresh), dst_path)
     return read_dictionary(spark, dst_path)
 
@@ -189,14 +204,15 @@ def kept_dictionary(dictionary: DataFrame, max_rank: int | None,
 def encode_job(spark: SparkSession, logs_path: str, dicts_path: str, dst_path: str,
                date=None, max_rank: int | None = DEFAULT_MAX_RANK,
                max_coverage: float | None = DEFAULT_MAX_COVERAGE,
-               files: int | None = DEFAULT_FILES_PER_PARTITION, build: bool = True,
+               files: int | None = None, build: bool = True,
                spec: FeatureSpec = DEFAULT_SPEC,
                broadcast_budget: int = DEFAULT_BROADCAST_BUDGET) -> DataFrame:
     """Encode the typed log with its pruned dictionary, by date.
 
     With ``build=True`` the dictionary is first built over all dates and
     stored at ``dicts_path`` by feature; the lookups then read that stored
-    table.  ``date`` encodes one date; only the written dates are replaced.
+    table.  ``date`` encodes one date and replaces it, even if it has no rows any
+    more; otherwise the whole target is replaced.
     """
     if build:
         build_dictionaries_job(spark, logs_path, dicts_path, spec=spec)
@@ -204,8 +220,11 @@ def encode_job(spark: SparkSession, logs_path: str, dicts_path: str, dst_path: s
     logs = filter_date(read_typed_log(spark, logs_path, spec), date, spec.date_col)
     sizes = bounded_sizes(kept, max_rank, spec.sparse, broadcast_budget)
     encoded = encode_categoricals(spread_rows(logs), kept, spec, sizes, broadcast_budget)
-    write_partitioned(encoded, dst_path, spec.date_col, "overwrite",
-                      files_for(spark, logs_path, files))
+    files = files_for(spark, logs_path, files)
+    if date is None:
+        write_whole_table(encoded, dst_path, spec.date_col, files)
+    else:
+        write_one_partition(encoded, dst_path, spec.date_col, str(date), files)
     return filter_date(read_encoded_log(spark, dst_path, spec), date, spec.date_col)
 
 
@@ -223,8 +242,7 @@ def preprocess_pipeline(spark: SparkSession, lines_path: str, out_dir: str,
     repack_job(spark, lines_path, f"{out_dir}/repacked", spec=spec)
     parse_job(spark, f"{out_dir}/repacked", f"{out_dir}/typed", files=files, spec=spec)
     return encode_job(spark, f"{out_dir}/typed", f"{out_dir}/dicts", f"{out_dir}/encoded",
-                      max_rank=max_rank, max_coverage=max_coverage, files=files,
-                      spec=spec)
+                      max_rank=max_rank, max_coverage=max_coverage, spec=spec)
 
 
 def reencode_date_job(spark: SparkSession, logs_path: str, dicts_path: str,

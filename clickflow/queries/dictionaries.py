@@ -31,7 +31,7 @@ def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fresh_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dictionary built from the typed log, as a lazy plan."""
     typed = _typed(spark, tables_dir)
-    return dicts.build_dictionaries(spread_rows(typed), rows_bound=typed.count())
+    return dicts.build_dictionaries(spread_rows(typed))
 
 
 BUILD_DICTIONARIES_SQL = FRESH_DICTIONARY_SQL

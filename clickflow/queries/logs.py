@@ -31,6 +31,7 @@ from clickflow.queries.sql_parts import (
     repacked_select,
 )
 from clickflow.session import scratch_path, table_path
+from clickflow.sources.sinks import sync_partitions as sync_days
 from clickflow.sources.tables import filter_day, read_click_log, read_log_lines
 
 DEFAULT_BACKFILL_DAYS = tuple(f"{d:02d}" for d in range(12, 20))
@@ -82,6 +83,22 @@ def read_one_day(spark: SparkSession, tables_dir: str, day: str | int = "00") ->
     return filter_day(read_click_log(spark, table_path(tables_dir, "click_log")), day)
 
 
+#: Days that the target of a sync holds already.
+SYNCED_DAYS = tuple(f"{d:02d}" for d in range(15))
+
+SYNC_PARTITIONS_SQL = ("SELECT * FROM click_log WHERE day NOT IN ("
+                       + ", ".join(f"'{d}'" for d in SYNCED_DAYS) + ")")
+
+
+def sync_partitions(spark: SparkSession, tables_dir: str,
+                    present: Sequence[str] = SYNCED_DAYS) -> DataFrame:
+    """Copy only the days that the target lacks; days in ``present`` are never read."""
+    target = scratch_path(spark, "synced")
+    sync_days(spark, read_click_log(spark, table_path(tables_dir, "click_log")), target,
+              present=list(present))
+    return read_click_log(spark, target)
+
+
 _COUNT_COLUMNS = ", ".join(f"'{c}'" for c in RAW[:14])
 PARSE_ERROR_REPORT_SQL = f"""
     WITH l AS (

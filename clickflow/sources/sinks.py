@@ -64,6 +64,21 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
         .parquet(path))
 
 
+def write_one_partition(df: DataFrame, path: str, partition_col: str, value: str,
+                        files: int | None = None) -> None:
+    """Replace one partition with ``df``, whose rows all belong to it, also if there are none."""
+    rows = df.drop(partition_col)
+    rows = rows.hint("rebalance") if files is None else rows.repartition(files)
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+
+
+def write_whole_table(df: DataFrame, path: str, partition_col: str,
+                      files: int | None = None) -> None:
+    """Replace a partitioned table, partitions that ``df`` has no rows for included."""
+    (spread_over_files(df, partition_col, files).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write an unpartitioned Parquet table, replacing it by default."""
     df.write.mode(mode).parquet(path)
@@ -93,11 +108,12 @@ def sync_partitions(spark: SparkSession, source: DataFrame, target_path: str,
     """Append to ``target_path`` only the source partitions the target lacks.
 
     Partitions already in the target are neither read from the source (the
-    filter prunes them at the scan) nor rewritten.  Returns the appended rows
+    filter prunes them at the scan) nor rewritten, and neither are those that
+    ``present`` adds.  Returns the appended rows
     as a lazy DataFrame over the source; a second run appends nothing.
     """
-    if present is None:
-        present = existing_partition_values(spark, target_path, partition_col)
+    stored = existing_partition_values(spark, target_path, partition_col)
+    present = sorted({*stored, *(present or [])})
     missing = source.where(~F.col(partition_col).isin(present)) if present else source
     (missing.write.mode("append")
         .partitionBy(partition_col)

@@ -174,7 +174,8 @@ def read_tsv_logs(spark: SparkSession, path: str, spec: FeatureSpec = DEFAULT_SP
     split, so each file is one task: repack them to Parquet once.
     """
     return (spark.read.schema(spec.raw_schema())
-            .option("sep", "\t").option("header", "false").option("mode", "PERMISSIVE")
+            .option("sep", "\t").option("header", "false").option("quote", "")
+            .option("mode", "PERMISSIVE")
             .csv(path).select(*spec.raw_schema().fieldNames()))
 
 

@@ -57,3 +57,31 @@ def test_log_loss_and_calibration(spark):
     bands = calibration_table(df).collect()
     assert sum(r["rows"] for r in bands) == len(labelled)
     assert all(0 <= r["band"] <= 9 for r in bands)
+
+
+def test_auc_of_many_distinct_logits_for_any_partition_count(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from clickflow.operators.evaluation import auc_by_date
+
+    rng = np.random.default_rng(4)
+    n = 60_000
+    logit = np.round(rng.normal(size=n), 5)
+    day = rng.integers(0, 4, n)
+    label = (rng.random(n) < 1 / (1 + np.exp(-logit))).astype(int)
+    rows = spark.createDataFrame(
+        [(int(d), int(y), float(z)) for d, y, z in zip(day, label, logit)],
+        "day int, label int, logit double").select(
+        F.date_add(F.lit("2023-01-01").cast("date"), F.col("day")).alias("date"), "label", "logit")
+    expected = {}
+    for d in range(4):
+        clicked = np.sort(logit[(day == d) & (label == 1)])
+        other = np.sort(logit[(day == d) & (label == 0)])
+        wins = (np.searchsorted(other, clicked, "left") + np.searchsorted(other, clicked, "right"))
+        expected[d + 1] = (len(clicked), len(other), wins.sum() / 2 / len(clicked) / len(other))
+    for partitions in (1, 7, 20):
+        got = {r.date.day: (r.positives, r.negatives, r.auc)
+               for r in auc_by_date(rows, partitions).collect()}
+        assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in expected.items()}
+        assert all(abs(got[k][2] - expected[k][2]) < 1e-9 for k in expected)

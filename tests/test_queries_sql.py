@@ -14,6 +14,7 @@ from tests.helpers import assert_same_as_sql, duck
 
 CASES = [
     (logs.repack_raw_logs, logs.REPACK_RAW_LOGS_SQL),
+    (logs.sync_partitions, logs.SYNC_PARTITIONS_SQL),
     (logs.backfill_days, logs.BACKFILL_DAYS_SQL),
     (logs.parse_logs, logs.PARSE_LOGS_SQL),
     (logs.reparse_day, logs.REPARSE_DAY_SQL),
