@@ -76,7 +76,7 @@ def phrases(steps: list[dict[str, int]], text: str) -> int:
 class LanguageParser:
     """Phrase counts of texts against each language's sample."""
 
-    def __init__(self, samples: tuple[tuple[str, str], ...], words: int = 200_000):
+    def __init__(self, samples: tuple[tuple[str, str], ...], words: int = 150_000):
         self.languages = [name for name, _ in samples]
         self._automata = [suffix_automaton(text) for _, text in samples]
         self._bits = np.array([np.log2(len(text) + 2) for _, text in samples])
@@ -114,7 +114,7 @@ class LanguageParser:
         return self.languages[order[0]], float(1 - best / second)
 
 
-def learn_languages(labelled: DataFrame, chars: int = 50_000,
+def learn_languages(labelled: DataFrame, chars: int = 30_000,
                     most_chars: int = 1_000_000) -> tuple[tuple[str, str], ...]:
     """Sample text of every language in ``(text, lang)`` rows.
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import slices
+from clickflow.llm.words import release_held, slices
 from clickflow.session import scratch_path, ship_package
 
 #: Bands of the sketch and coordinates of each.  Of the links at a similarity of
@@ -107,6 +107,7 @@ def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``set_key``, ``n_shingles``, ``bands`` and the short ``sketch`` of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_held()
         for batch in slices(batches):
             sets, ends = shingle_sets(batch.column("text"), width)
             rows = sketches(sets, ends)
@@ -128,6 +129,7 @@ def document_sets(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and the full set of shingle hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_held()
         for batch in slices(batches):
             sets, ends = shingle_sets(batch.column("text"), width)
             lists = pa.ListArray.from_arrays(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.llm.frames import free_name
-from clickflow.llm.words import slices, texts_of
+from clickflow.llm.words import release_held, slices, texts_of
 from clickflow.session import scratch_path, ship_package
 
 MARK_SCHEMA = ("doc_id long, row_key long, line int, mark long, before array<long>, "
@@ -77,6 +77,7 @@ def line_marks(documents: DataFrame, least_words: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_held()
         digest = xxhash.xxh3_64_intdigest
         for batch in slices(batches):
             rows, line, mark, before, after = [], [], [], [], []
@@ -181,6 +182,7 @@ def delete_repeated_lines(documents: DataFrame, least_words: int = 50,
     text_at = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_held()
         for batch in slices(batches):
             columns = batch.columns[:-1]
             deleted = np.zeros(batch.num_rows, np.int32)

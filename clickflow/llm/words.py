@@ -8,6 +8,7 @@ memory at once.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,11 +28,19 @@ def held(key, make: Callable[[], object]):
     workers, never hold each other's tables.
     """
     if key not in _HELD:
-        _HELD.clear()
+        release_held()
         _HELD[key] = make()
     return _HELD[key]
 
 
+def release_held() -> None:
+    """Give back the memory of the kept helper; tasks that need none call this first."""
+    if _HELD:
+        _HELD.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 class Remembered:
     """A function from lists of distinct words to a byte string for each, with a memory.
 
