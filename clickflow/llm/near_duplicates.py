@@ -240,7 +240,7 @@ def open_pairs(members: DataFrame, stars: DataFrame, labels: DataFrame, classes:
                    .join(classes.select("node", "bands", "sketch"), "node"), "crowd-reach")
 
     def level(size: Column) -> Column:
-        return F.floor(F.log(size) * 50).cast("int")
+        return F.floor(F.log(size) * 20).cast("int")
 
     small = crowd.where("reach >= size").select(
         "bucket", level(F.col("size")).alias("level"), F.col("label").alias("other"),
