@@ -6,16 +6,8 @@ feature's non-NULL occurrences and the running share up to and including it.
 NULL is no key and stays outside the totals; key 0 is an ordinary key.
 
 Ranking all keys of a feature with one window would sort the whole feature
-in one task.  :func:`rank_counts` ranks in three levels instead, so every
-window works on a bounded slice:
-
-1. a histogram of frequencies per feature gives, for each frequency, how
-   many keys and occurrences come before it;
-2. within one frequency, keys are grouped into order-preserving buckets
-   (the key's high bits); a window over the buckets of a frequency gives the
-   keys before each bucket;
-3. within one bucket (at most ``2**bucket_bits`` keys), a row number gives
-   the key's place, and rank and running total follow by arithmetic.
+in one task.  :func:`rank_counts` stores the counts in ranges of their order
+instead, ranks within each range and adds what the earlier ranges hold.
 """
 
 from __future__ import annotations
@@ -25,15 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.session import scratch_path
 from clickflow.spec import DEFAULT_SPEC, FeatureSpec
 
 DICTIONARY_COLUMNS = ["feature", "key", "frequency", "frequency_rank",
                       "frequency_share_pct", "frequency_cumsum_share_pct"]
 
-# Keys sharing a bucket differ only in their low bits; 16 bits bounds a
-# bucket to 65,536 keys and a 32-bit key space to 65,536 buckets.
-DEFAULT_BUCKET_BITS = 16
-
 
 def unpivot_keys(logs: DataFrame, features: Sequence[str],
                  keep: Sequence[str] = ()) -> DataFrame:
@@ -57,48 +46,44 @@ def value_counts(logs: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
             .agg(F.count(F.lit(1)).alias("frequency")))
 
 
-def rank_counts(counts: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+def rank_counts(counts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Dictionary rows from ``(feature, key, frequency)`` counts.
 
-    Rank is by frequency descending, then key ascending, gapless from 1.
+    Rank is by frequency descending, then key ascending, gapless from 1.  The
+    ranges are balanced by sampling, so no task holds more than its share of
+    the rows, however many keys a feature or a frequency has.  They are stored
+    once under the checkpoint folder, because every evaluation would draw other
+    range bounds.
     """
-    bucketed = counts.withColumn("__bucket", F.shiftright("key", bucket_bits))
-    groups = (bucketed.groupBy("feature", "frequency", "__bucket")
-              .agg(F.count(F.lit(1)).alias("__n")))
-
-    # Level 1: what comes before each frequency of a feature.
-    by_freq = (groups.groupBy("feature", "frequency")
-               .agg(F.sum("__n").alias("__nf")))
-    earlier = (Window.partitionBy("feature").orderBy(F.desc("frequency"))
-               .rowsBetween(Window.unboundedPreceding, -1))
-    whole = Window.partitionBy("feature")
-    by_freq = by_freq.select(
-        "feature", "frequency",
-        F.coalesce(F.sum("__nf").over(earlier), F.lit(0)).alias("__keys_before_f"),
-        F.coalesce(F.sum(F.col("__nf") * F.col("frequency")).over(earlier),
-                   F.lit(0)).alias("__occ_before_f"),
-        F.sum(F.col("__nf") * F.col("frequency")).over(whole).alias("__total"))
-
-    # Level 2: what comes before each bucket within one frequency.
-    earlier_bucket = (Window.partitionBy("feature", "frequency").orderBy("__bucket")
-                      .rowsBetween(Window.unboundedPreceding, -1))
-    groups = groups.select(
-        "feature", "frequency", "__bucket",
-        F.coalesce(F.sum("__n").over(earlier_bucket), F.lit(0)).alias("__keys_before_b"))
-    offsets = groups.join(by_freq, ["feature", "frequency"])
-
-    # Level 3: the key's place within its bucket.
-    within = Window.partitionBy("feature", "frequency", "__bucket").orderBy("key")
-    ranked = (bucketed.join(offsets, ["feature", "frequency", "__bucket"])
-              .withColumn("__i", F.row_number().over(within)))
-    place_in_freq = F.col("__keys_before_b") + F.col("__i")
-    rank = F.col("__keys_before_f") + place_in_freq
-    running = F.col("__occ_before_f") + place_in_freq * F.col("frequency")
-    return ranked.select(
-        "feature", "key", "frequency",
-        rank.cast("int").alias("frequency_rank"),
-        (F.col("frequency") / F.col("__total")).alias("frequency_share_pct"),
-        (running / F.col("__total")).alias("frequency_cumsum_share_pct"))
+    spark = counts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "ranged-counts")
+    (counts.select("feature", "key", F.col("frequency").cast("bigint").alias("frequency"))
+     .repartitionByRange(n, "feature", F.desc("frequency"), "key")
+     .withColumn("__part", F.spark_partition_id()).write.parquet(path))
+    ranged = spark.read.schema(
+        "feature string, key bigint, frequency bigint, __part int").parquet(path)
+
+    feature = Window.partitionBy("feature")
+    earlier = feature.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("feature", "__part")
+               .agg(F.count(F.lit(1)).alias("__n"), F.sum("frequency").alias("__occ"))
+               .select("feature", "__part",
+                       F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__keys_before"),
+                       F.coalesce(F.sum("__occ").over(earlier), F.lit(0)).alias("__occ_before"),
+                       F.sum("__occ").over(feature).alias("__total")))
+
+    # Features lie in few ranges each: offsets has at most features + ranges rows.
+    within = Window.partitionBy("feature", "__part").orderBy(F.desc("frequency"), "key")
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.withColumn("__i", F.row_number().over(within))
+            .withColumn("__run", F.sum("frequency").over(running))
+            .join(F.broadcast(offsets), ["feature", "__part"])
+            .select("feature", "key", "frequency",
+                    (F.col("__keys_before") + F.col("__i")).cast("int").alias("frequency_rank"),
+                    (F.col("frequency") / F.col("__total")).alias("frequency_share_pct"),
+                    ((F.col("__occ_before") + F.col("__run")) / F.col("__total"))
+                    .alias("frequency_cumsum_share_pct")))
 
 
 def rank_counts_with_window(counts: DataFrame) -> DataFrame:
@@ -119,10 +104,9 @@ def rank_counts_with_window(counts: DataFrame) -> DataFrame:
 
 
 def build_dictionaries(logs: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
-                       features: Sequence[str] | None = None,
-                       bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+                       features: Sequence[str] | None = None) -> DataFrame:
     """Frequency-ranked dictionary of every categorical feature, from one scan."""
-    return rank_counts(value_counts(logs, spec, features), bucket_bits)
+    return rank_counts(value_counts(logs, spec, features))
 
 
 def distinct_rows(dictionary: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ moments), and the embedding vectors ``(feature, idx, vector)``.
 
 * Layer weights are small and bounded by the spec, so they are checked,
   collected once and broadcast to the Python workers.
-* Embedding vectors are data-sized, so they reach the rows through joins:
-  one broadcast of the hottest indices of every feature, reused by all 26
-  lookups, and a shuffle join for the cold rest of a large table.  An index
-  missing from its table fails the job; it never becomes a NULL vector.
+* Embedding tables up to ``TABLE_BUDGET_BYTES`` are broadcast as float32
+  arrays, and workers gather each row's vectors from its 26 indices, so the
+  log is never shuffled.  Larger tables reach the rows through joins: one
+  broadcast of the hottest indices and a shuffle join for the cold rest.
+  Either way, an index missing from its table fails the job.
 * The per-row arithmetic runs in NumPy inside ``mapInArrow`` on batches of
   rows (see :mod:`clickflow.operators.network`).
 """
@@ -20,18 +21,25 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.operators import network
 from clickflow.operators.encode import keyed_lookup
 from clickflow.session import ship_package
 from clickflow.spec import ModelSpec
 
-# Largest model (in parameters) whose layers are collected and broadcast.
-MAX_BROADCAST_PARAMETERS = 50_000_000
+# Embedding tables of at most this size are broadcast whole; every Python
+# worker holds a copy.
+TABLE_BUDGET_BYTES = 1 << 30
 
-# Embedding rows broadcast in total before cold indices are shuffle-joined.
+# Gradient sums that one task adds up in each level of the sum.
+FAN_IN = 16
+
+# Of larger tables, the part broadcast before cold indices are shuffle-joined.
 DEFAULT_EMBEDDING_BUDGET_BYTES = 256 * 1024 * 1024
 
 # Rows per NumPy chunk inside a worker, bounding its working memory.
@@ -52,6 +60,7 @@ class Checkpoint:
     dense: list = field(default_factory=list)   # [(W, b)] per dense layer
     final: list = field(default_factory=list)   # [(W, b)] per final layer
     adam: dict = field(default_factory=dict)    # name -> (m, v) arrays
+    tables: Broadcast | None = None             # one array per sparse feature
 
     def layers(self) -> tuple[list, list]:
         return self.dense, self.final
@@ -90,9 +99,6 @@ def load_checkpoint(spec_df: DataFrame, weights_df: DataFrame,
     """
     row = select_spec_row(spec_df, model_id)
     spec = spec_from_row(row)
-    if spec.n_parameters() > MAX_BROADCAST_PARAMETERS:
-        raise ValueError(f"model has {spec.n_parameters()} parameters, more than "
-                         f"{MAX_BROADCAST_PARAMETERS} can be broadcast")
     mid = int(row["model_id"])
     rows = (weights_df.where(F.col("model_id") == F.lit(mid))
             .select("tensor", "row", "weights", "adam_m", "adam_v").collect())
@@ -140,6 +146,45 @@ def table_sizes(vectors: DataFrame, model_id: int | None = None) -> dict[str, in
             vectors.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def embedding_arrays(vectors: DataFrame, features: list[str], dim: int) -> list[np.ndarray]:
+    """Each feature's table as a float32 array, after checking that it has no gaps.
+
+    The rows travel as Arrow batches; callers check the tables' size first.
+    """
+    rows = vectors.select("feature", F.col("idx").cast("int"), "vector").toArrow()
+    name = rows.column("feature").to_numpy()
+    idx = rows.column("idx").to_numpy()
+    lengths = pc.list_value_length(rows.column("vector")).to_numpy()
+    if (lengths != dim).any():
+        raise ValueError(f"an embedding vector does not have length {dim}")
+    values = pc.list_flatten(rows.column("vector")).to_numpy().reshape(-1, dim)
+    tables = []
+    for feature in features:
+        own = np.flatnonzero(name == feature)
+        if not len(own) or (np.sort(idx[own]) != np.arange(len(own))).any():
+            raise ValueError(f"embedding table of {feature} is not gapless from 0")
+        table = np.empty((len(own), dim), np.float32)
+        table[idx[own]] = values[own]
+        tables.append(table)
+    return tables
+
+
+def with_embeddings(rows: DataFrame, vectors: DataFrame, ckpt: Checkpoint,
+                    budget_bytes: int = TABLE_BUDGET_BYTES) -> DataFrame:
+    """Make the vectors of ``sparse`` available to jobs over ``rows``.
+
+    Tables within the budget are broadcast with the checkpoint and leave the
+    rows as they are; larger ones are joined to the rows.
+    """
+    features, dim = list(ckpt.spec.sparse_features), ckpt.spec.embedding_dim
+    sizes = table_sizes(vectors)
+    if 4 * dim * sum(sizes.values()) > budget_bytes:
+        return attach_embeddings(rows, "sparse", features, embedding_table(vectors), sizes, dim)
+    ckpt.tables = rows.sparkSession.sparkContext.broadcast(
+        embedding_arrays(vectors, features, dim))
+    return rows
+
+
 def attach_embeddings(rows: DataFrame, sparse_col: str, features: list[str],
                       table: DataFrame, sizes: dict[str, int], dim: int,
                       budget_bytes: int = DEFAULT_EMBEDDING_BUDGET_BYTES,
@@ -165,50 +210,55 @@ def attach_embeddings(rows: DataFrame, sparse_col: str, features: list[str],
     return out.select(*keep, *checked)
 
 
-def _batch_arrays(batch, n_features: int, dim: int, dense_col: str = "dense",
-                  prefix: str = "__e"):
-    n = batch.num_rows
-    names = batch.schema.names
-    dense = np.asarray(batch.column(names.index(dense_col)).flatten()
-                       .to_numpy(zero_copy_only=False), dtype=np.float64).reshape(n, -1)
-    if n_features == 0:
-        return dense, np.zeros((n, 0, dim))
-    emb = np.empty((n, n_features, dim))
-    for i in range(n_features):
-        col = batch.column(names.index(f"{prefix}{i}"))
-        emb[:, i, :] = np.asarray(col.flatten().to_numpy(zero_copy_only=False),
-                                  dtype=np.float64).reshape(n, dim)
-    return dense, emb
+def _floats(batch, column: str) -> np.ndarray:
+    values = batch.column(column).flatten().to_numpy(zero_copy_only=False)
+    return np.asarray(values, dtype=np.float64).reshape(batch.num_rows, -1)
 
 
-def _scorer(layers_bc, n_features: int, dim: int, passthrough: list[str], output: str):
-    """mapInArrow function computing logits, interactions or dense vectors."""
+def _vectors(batch, tables, n_features: int) -> np.ndarray:
+    """[rows, features, dim] vectors, gathered from ``tables`` or attached to the rows."""
+    if tables is None:
+        return np.stack([_floats(batch, f"__e{i}") for i in range(n_features)], axis=1)
+    idx = batch.column("sparse").flatten().to_numpy(zero_copy_only=False)
+    return network.gather(tables.value, idx.reshape(batch.num_rows, -1))
 
-    def run(batches):
-        import pyarrow as pa
 
-        from clickflow.operators import network
+def _lists(values: np.ndarray) -> pa.Array:
+    """An array as nested Arrow lists, one per row."""
+    out = pa.array(values.reshape(-1))
+    for axis in range(values.ndim - 1, 0, -1):
+        n, width = int(np.prod(values.shape[:axis])), values.shape[axis]
+        out = pa.ListArray.from_arrays(
+            pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32)), out)
+    return out
+
+
+def _chunks(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, CHUNK_ROWS):
+            yield batch.slice(start, CHUNK_ROWS)
 
+
+def _scorer(layers_bc, tables, n_features: int, passthrough: list[str], output: str):
+    """mapInArrow function computing logits, interactions, dense or embedded vectors."""
+
+    def values(chunk):
         dense_layers, final_layers = layers_bc.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                chunk = batch.slice(start, CHUNK_ROWS)
-                n = chunk.num_rows
-                if n == 0:
-                    continue
-                names = chunk.schema.names
-                dense, emb = _batch_arrays(chunk, n_features if output != "v0" else 0, dim)
-                if output == "logit":
-                    values = pa.array(network.forward(dense, emb, dense_layers, final_layers))
-                else:
-                    v0 = network.dense_tower(dense, dense_layers)
-                    out = v0 if output == "v0" else network.interactions(v0, emb)[0]
-                    values = pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, (n + 1) * out.shape[1], out.shape[1],
-                                           dtype=np.int32)),
-                        pa.array(out.reshape(-1)))
-                cols = [chunk.column(names.index(c)) for c in passthrough]
-                yield pa.RecordBatch.from_arrays(cols + [values], names=passthrough + [output])
+        if output == "embedded":
+            return _lists(_vectors(chunk, tables, n_features).astype(np.float32))
+        dense = _floats(chunk, "dense")
+        if output == "v0":
+            return _lists(network.dense_tower(dense, dense_layers))
+        emb = _vectors(chunk, tables, n_features)
+        if output == "logit":
+            return pa.array(network.forward(dense, emb, dense_layers, final_layers))
+        return _lists(network.interactions(network.dense_tower(dense, dense_layers), emb)[0])
+
+    def run(batches):
+        for chunk in _chunks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [chunk.column(c) for c in passthrough] + [values(chunk)],
+                names=passthrough + [output])
 
     return run
 
@@ -217,52 +267,47 @@ def broadcast_layers(spark: SparkSession, ckpt: Checkpoint):
     return spark.sparkContext.broadcast(ckpt.layers())
 
 
+OUTPUT_TYPES = {"logit": "double", "z": "array<double>", "v0": "array<double>",
+                "embedded": "array<array<float>>"}
+
+
+def _model_columns(rows: DataFrame, ckpt: Checkpoint, extra: list[str]) -> DataFrame:
+    """The columns that a model job reads, each once."""
+    vectors = ["sparse"] if ckpt.tables is not None else [c for c in rows.columns
+                                                          if c.startswith("__e")]
+    return rows.select(*dict.fromkeys([*extra, "dense", *vectors]))
+
+
 def apply_model(rows: DataFrame, ckpt: Checkpoint, output: str = "logit",
                 passthrough: tuple[str, ...] = ("date", "label")) -> DataFrame:
-    """Run the model over rows holding ``dense`` and ``__e0..`` vectors.
+    """Run the model over rows that :func:`with_embeddings` prepared.
 
-    ``output`` is ``logit`` (double), ``z`` (interaction features) or ``v0``
-    (dense tower output), each next to the passthrough columns.
+    ``output`` is ``logit`` (double), ``z`` (interaction features), ``v0``
+    (dense tower output, which needs no embeddings) or ``embedded`` (the
+    vectors of ``sparse``), each next to the passthrough columns.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    bc = broadcast_layers(spark, ckpt)
-    fields = [rows.schema[c] for c in passthrough]
-    out_type = T.DoubleType() if output == "logit" else T.ArrayType(T.DoubleType())
-    schema = T.StructType(fields + [T.StructField(output, out_type)])
-    n_features = len(ckpt.spec.sparse_features)
-    cols = [*passthrough, "dense"]
-    if output != "v0":
-        cols += [f"__e{i}" for i in range(n_features)]
-    fn = _scorer(bc, n_features, ckpt.spec.embedding_dim, list(passthrough), output)
-    return rows.select(*cols).mapInArrow(fn, schema)
-
-
-def _gradient_blobs(layers_bc, n_features: int, dim: int):
-    """mapInArrow function: one row per task with its row count and gradient sums."""
+    out_type = T.StructType.fromDDL(f"x {OUTPUT_TYPES[output]}")["x"].dataType
+    schema = T.StructType([rows.schema[c] for c in passthrough] + [T.StructField(output, out_type)])
+    fn = _scorer(broadcast_layers(spark, ckpt), ckpt.tables, len(ckpt.spec.sparse_features),
+                 list(passthrough), output)
+    return _model_columns(rows, ckpt, list(passthrough)).mapInArrow(fn, schema)
 
-    def run(batches):
-        import pyarrow as pa
 
-        from clickflow.operators import network
+def _gradient_blobs(layers_bc, tables, n_features: int):
+    """mapInArrow function: one row per task with its row count and gradient sums."""
 
+    def run(batches):
         dense_layers, final_layers = layers_bc.value
-        total = 0
-        sums = None
-        for batch in batches:
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                chunk = batch.slice(start, CHUNK_ROWS)
-                n = chunk.num_rows
-                if n == 0:
-                    continue
-                dense, emb = _batch_arrays(chunk, n_features, dim)
-                label = np.asarray(chunk.column(chunk.schema.names.index("label"))
-                                   .to_numpy(zero_copy_only=False), dtype=np.float64)
-                _, dg, fg, _ = network.gradient_sums(dense, emb, label, dense_layers,
-                                                     final_layers)
-                flat = np.concatenate([a.ravel() for w, b in dg + fg for a in (w, b)])
-                sums = flat if sums is None else sums + flat
-                total += n
+        total, sums = 0, 0.0
+        for chunk in _chunks(batches):
+            label = np.asarray(chunk.column("label").to_numpy(zero_copy_only=False), np.float64)
+            _, dg, fg, _ = network.gradient_sums(
+                _floats(chunk, "dense"), _vectors(chunk, tables, n_features), label,
+                dense_layers, final_layers)
+            sums = sums + np.concatenate([a.ravel() for w, b in dg + fg for a in (w, b)])
+            total += chunk.num_rows
         if total:
             yield pa.RecordBatch.from_pydict({"rows": [total], "grad": [sums.tobytes()]},
                                              schema=BLOB_SCHEMA)
@@ -319,35 +364,38 @@ def _split_blob(shapes: list[tuple[str, int, int]]):
     return run
 
 
-def tree_sum(blobs: DataFrame) -> DataFrame:
-    """Add ``(rows, grad)`` blobs in two levels: about sqrt(n) partial sums, then one."""
-    import math
+def tree_sum(parts: DataFrame, add, tasks: int | None = None) -> DataFrame:
+    """Add the partial sums of all tasks with ``add``, in levels, into one partition.
 
-    n = max(1, blobs.rdd.getNumPartitions())
-    fan_in = max(1, int(math.ceil(math.sqrt(n))))
-    return blobs.repartition(fan_in).mapInArrow(_add_blobs, "rows bigint, grad binary")
+    ``add`` is a mapInArrow function that adds the sums of its partition.  In
+    each level a task adds those of up to ``FAN_IN`` others; if the number of
+    ``tasks`` behind ``parts`` is not known, the first level spreads their sums over
+    the session's shuffle partitions.
+    """
+    n = tasks or FAN_IN * int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while n > 1:
+        n = -(-n // FAN_IN)
+        parts = (parts.withColumn("part", F.spark_partition_id() % n).repartition(n, "part")
+                 .drop("part").mapInArrow(add, parts.schema))
+    return parts
 
 
 def batch_gradients(rows: DataFrame, ckpt: Checkpoint) -> DataFrame:
     """Mean log-loss gradient of every layer weight row over labelled ``rows``.
 
-    Each task returns one blob of gradient sums; the blobs are added in a
-    two-level tree (about sqrt(tasks) partial sums, then one), so the shuffle
-    carries one row per task instead of one per weight, and the count is
-    divided once at the end.  The result does not depend on partitioning.
+    Each task returns one blob of gradient sums; :func:`tree_sum` adds them, and
+    the sum is divided by the count once at the end.  The result does not
+    depend on partitioning.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    bc = broadcast_layers(spark, ckpt)
-    n_features = len(ckpt.spec.sparse_features)
-    labelled = rows.where(F.col("label").isNotNull()).select(
-        "label", "dense", *[f"__e{i}" for i in range(n_features)])
-    blobs = labelled.mapInArrow(_gradient_blobs(bc, n_features, ckpt.spec.embedding_dim),
-                                "rows bigint, grad binary")
+    labelled = _model_columns(rows.where(F.col("label").isNotNull()), ckpt, ["label"])
+    blobs = labelled.mapInArrow(
+        _gradient_blobs(broadcast_layers(spark, ckpt), ckpt.tables,
+                        len(ckpt.spec.sparse_features)), "rows bigint, grad binary")
     shapes = [(name, o, i) for name, (o, i) in ckpt.spec.layer_shapes().items()]
-    return (tree_sum(blobs).coalesce(1)
-            .mapInArrow(_split_blob(shapes),
-                        "tensor string, row int, rows bigint, grad array<double>"))
+    return tree_sum(blobs, _add_blobs).mapInArrow(
+        _split_blob(shapes), "tensor string, row int, rows bigint, grad array<double>")
 
 
 def validate_checkpoint(spec_df: DataFrame, weights_df: DataFrame,

@@ -19,6 +19,16 @@ def pair_indices(n_vectors: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n_vectors, k=1)
 
 
+def gather(tables: list[np.ndarray], idx: np.ndarray) -> np.ndarray:
+    """[B, F, D] vectors of the indices [B, F]; an index outside its table is an error."""
+    out = np.empty((*idx.shape, tables[0].shape[1]))
+    for i, table in enumerate(tables):
+        if len(idx) and (idx[:, i].min() < 0 or idx[:, i].max() >= len(table)):
+            raise ValueError(f"index out of range for embedding table {i}")
+        out[:, i] = table[idx[:, i]]
+    return out
+
+
 def _tower(x: np.ndarray, layers: Layers, relu_last: bool):
     pre = []
     h = x

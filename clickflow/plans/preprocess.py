@@ -23,7 +23,6 @@ from clickflow.operators.encode import (
 )
 from clickflow.operators.logs import parse_logs, quarantine_lines, repack_lines, well_formed_lines
 from clickflow.sources.sinks import (
-    files_for,
     spread_over_files,
     write_one_partition,
     write_partitioned,
@@ -38,7 +37,6 @@ from clickflow.sources.tables import (
     read_log_lines,
     read_tsv_logs,
     read_typed_log,
-    spread_rows,
 )
 from clickflow.spec import DEFAULT_MAX_COVERAGE, DEFAULT_MAX_RANK, DEFAULT_SPEC, FeatureSpec
 
@@ -59,7 +57,7 @@ def repack_job(spark: SparkSession, src_path: str, dst_path: str,
     if days is not None:
         labels = [day_label(d) for d in days]
         lines = lines.where(F.col("day").isin(labels))
-    raw = repack_lines(spread_rows(lines), spec)
+    raw = repack_lines(lines, spec)
     if days is None and mode == "overwrite":
         write_whole_table(raw, dst_path, spec.day_col, files)
     else:
@@ -79,7 +77,7 @@ def repack_tsv_job(spark: SparkSession, src_path: str, dst_path: str,
     Values are kept unchanged; the whole target is replaced.  Each gzip file
     is read by one task, so the rows are spread before writing.
     """
-    raw = spread_rows(read_tsv_logs(spark, src_path, spec))
+    raw = read_tsv_logs(spark, src_path, spec)
     (spread_over_files(raw, spec.day_col, None)
      .write.mode("overwrite").partitionBy(spec.day_col).parquet(dst_path))
     return read_click_log(spark, dst_path, spec)
@@ -97,7 +95,7 @@ def quarantine_job(spark: SparkSession, src_path: str, quarantine_path: str,
     (spread_over_files(quarantine_lines(lines, spec), "day", None)
      .write.mode("overwrite").partitionBy("day").parquet(quarantine_path))
     if clean_path is not None:
-        (spread_over_files(repack_lines(spread_rows(well_formed_lines(lines, spec)), spec),
+        (spread_over_files(repack_lines(well_formed_lines(lines, spec), spec),
                            spec.day_col, None)
          .write.mode("overwrite").partitionBy(spec.day_col).parquet(clean_path))
     schema = "source_file string, line_no bigint, day string, reason string, line string"
@@ -117,10 +115,9 @@ def parse_job(spark: SparkSession, src_path: str, dst_path: str,
     rows any more; at most ``files`` files are written per date.
     """
     raw = filter_day(read_click_log(spark, src_path, spec), day, spec.day_col)
-    typed = parse_logs(spread_rows(raw), spec)
+    typed = parse_logs(raw, spec)
     if limit is not None:
         typed = typed.limit(int(limit))
-    files = files_for(spark, src_path, files)
     if mode != "overwrite" or limit is not None:
         write_partitioned(typed, dst_path, spec.date_col, mode, files)
     elif day is None:
@@ -138,7 +135,7 @@ def compact_job(spark: SparkSession, src_path: str, dst_path: str,
                 spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Rewrite the typed log by date into at most ``files`` files per date."""
     typed = read_typed_log(spark, src_path, spec)
-    (spread_over_files(typed, spec.date_col, files_for(spark, src_path, files))
+    (spread_over_files(typed, spec.date_col, files)
      .write.mode("overwrite").partitionBy(spec.date_col).parquet(dst_path))
     return read_typed_log(spark, dst_path, spec)
 
@@ -169,7 +166,7 @@ def build_dictionaries_job(spark: SparkSession, src_path: str, dst_path: str,
     Only the features built are replaced in the target store.
     """
     typed = read_typed_log(spark, src_path, spec)
-    dictionary = dicts.build_dictionaries(spread_rows(typed), spec, features)
+    dictionary = dicts.build_dictionaries(typed, spec, features)
     write_dictionary(dictionary, dst_path, whole=features is None)
     out = read_dictionary(spark, dst_path)
     if features is not None:
@@ -189,7 +186,7 @@ def merge_dictionary_job(spark: SparkSession, saved_path: str, typed_path: str,
     saved = read_dictionary(spark, saved_path).where(~F.col("feature").isin(list(features)))
     kept = dicts.trusted_dictionary(saved)
     typed = read_typed_log(spark, typed_path, spec)
-    fresh = dicts.build_dictionaries(spread_rows(typed), spec, features)
+    fresh = dicts.build_dictionaries(typed, spec, features)
     write_dictionary(kept.unionByName(fresh), dst_path)
     return read_dictionary(spark, dst_path)
 
@@ -219,8 +216,7 @@ def encode_job(spark: SparkSession, logs_path: str, dicts_path: str, dst_path: s
     kept = kept_dictionary(read_dictionary(spark, dicts_path), max_rank, max_coverage)
     logs = filter_date(read_typed_log(spark, logs_path, spec), date, spec.date_col)
     sizes = bounded_sizes(kept, max_rank, spec.sparse, broadcast_budget)
-    encoded = encode_categoricals(spread_rows(logs), kept, spec, sizes, broadcast_budget)
-    files = files_for(spark, logs_path, files)
+    encoded = encode_categoricals(logs, kept, spec, sizes, broadcast_budget)
     if date is None:
         write_whole_table(encoded, dst_path, spec.date_col, files)
     else:

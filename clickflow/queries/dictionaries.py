@@ -15,7 +15,7 @@ from clickflow.operators import dictionary as dicts
 from clickflow.plans.preprocess import build_dictionaries_job, merge_dictionary_job
 from clickflow.queries.sql_parts import FRESH_DICTIONARY_SQL
 from clickflow.session import scratch_path, table_path
-from clickflow.sources.tables import read_dictionary, read_typed_log, spread_rows
+from clickflow.sources.tables import read_dictionary, read_typed_log
 from clickflow.spec import DEFAULT_MAX_COVERAGE, DEFAULT_MAX_RANK, DEFAULT_SPEC
 
 
@@ -31,7 +31,7 @@ def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fresh_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dictionary built from the typed log, as a lazy plan."""
     typed = _typed(spark, tables_dir)
-    return dicts.build_dictionaries(spread_rows(typed))
+    return dicts.build_dictionaries(typed)
 
 
 BUILD_DICTIONARIES_SQL = FRESH_DICTIONARY_SQL

@@ -34,13 +34,12 @@ from clickflow.queries.sql_parts import (
     encoded_select,
 )
 from clickflow.session import scratch_path, table_path
-from clickflow.sources.sinks import files_for, write_partitioned
+from clickflow.sources.sinks import write_partitioned
 from clickflow.sources.tables import (
     read_dictionary,
     read_encoded_log,
     read_model_spec,
     read_typed_log,
-    spread_rows,
 )
 from clickflow.spec import (
     DEFAULT_HEADROOM,
@@ -90,7 +89,7 @@ def encode_saved(spark: SparkSession, tables_dir: str, logs: DataFrame | None =
                                model_id)
     kept = stored_saved_kept(spark, tables_dir, model_id)
     sizes = bounded_sizes(kept, spec_row["max_rank"], spec.sparse)
-    return encode_with(spread_rows(logs), kept, spec, sizes)
+    return encode_with(logs, kept, spec, sizes)
 
 
 def encode_fresh(spark: SparkSession, tables_dir: str,
@@ -100,7 +99,7 @@ def encode_fresh(spark: SparkSession, tables_dir: str,
     """Typed rows encoded with a freshly built, stored dictionary (lazy)."""
     kept = stored_fresh_kept(spark, tables_dir, max_rank, max_coverage)
     logs = read_typed_log(spark, table_path(tables_dir, "typed_log"), spec)
-    return encode_with(spread_rows(logs), kept, spec,
+    return encode_with(logs, kept, spec,
                        bounded_sizes(kept, max_rank, spec.sparse))
 
 
@@ -145,8 +144,7 @@ def encode_with_saved_dictionary(spark: SparkSession, tables_dir: str,
     """Encode with the dictionary saved with the model, after checking it."""
     encoded = encode_saved(spark, tables_dir, model_id=model_id)
     dst = scratch_path(spark, "encoded")
-    files = files_for(spark, table_path(tables_dir, "typed_log"), 10)
-    write_partitioned(encoded, dst, "date", files=files)
+    write_partitioned(encoded, dst, "date", files=None)
     return read_encoded_log(spark, dst)
 
 

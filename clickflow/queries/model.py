@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and the folder holding the tables.  The
 saved dictionary (checked, pruned with the model's thresholds) encodes the
-rows, the saved layers are broadcast and the embedding vectors are joined in.
+rows, and the saved layers and embedding tables are broadcast.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from clickflow.operators.logs import parse_logs
 from clickflow.queries.encoding import ENCODE_WITH_SAVED_DICTIONARY_SQL, encode_saved
 from clickflow.session import scratch_path, table_path
 from clickflow.spec import DEFAULT_SPEC
-from clickflow.sources.sinks import files_for, write_partitioned
+from clickflow.sources.sinks import write_partitioned
 from clickflow.sources.tables import (
     read_click_log,
     read_embedding_vectors,
     read_model_spec,
     read_model_weights,
     read_typed_log,
-    spread_rows,
 )
 
 
@@ -40,19 +39,14 @@ def load_saved(spark: SparkSession, tables_dir: str, model_id: int | None = None
 
 
 def model_inputs(spark: SparkSession, tables_dir: str, logs: DataFrame | None = None,
-                 model_id: int | None = None, with_vectors: bool = True):
-    """Featurized rows with their embedding vectors attached, and the checkpoint."""
+                 model_id: int | None = None):
+    """Featurized rows and the checkpoint, ready for the jobs of ``operators.model``."""
     ckpt, vectors = load_saved(spark, tables_dir, model_id)
     encoded = encode_saved(spark, tables_dir, logs, ckpt.model_id)
     rows = encoded.select(
         "date", "label", dense_vector(DEFAULT_SPEC.dense).alias("dense"),
         F.array(*[F.col(f"{f}_idx") for f in ckpt.spec.sparse_features]).alias("sparse"))
-    if with_vectors:
-        features = list(ckpt.spec.sparse_features)
-        rows = model.attach_embeddings(
-            rows, "sparse", features, model.embedding_table(vectors),
-            model.table_sizes(vectors), ckpt.spec.embedding_dim)
-    return rows, ckpt
+    return model.with_embeddings(rows, vectors, ckpt), ckpt
 
 
 def score(spark: SparkSession, tables_dir: str, logs: DataFrame | None = None,
@@ -65,8 +59,7 @@ def score(spark: SparkSession, tables_dir: str, logs: DataFrame | None = None,
 def score_clicks(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
     """Score every impression of the typed log; the scores are written by date."""
     dst = scratch_path(spark, "scores")
-    files = files_for(spark, table_path(tables_dir, "typed_log"), 10)
-    write_partitioned(score(spark, tables_dir, model_id=model_id), dst, "date", files=files)
+    write_partitioned(score(spark, tables_dir, model_id=model_id), dst, "date", files=None)
     return spark.read.schema("date date, label int, logit double").parquet(dst).select(
         "date", "label", "logit")
 
@@ -75,7 +68,7 @@ def dense_tower(spark: SparkSession, tables_dir: str, model_id: int | None = Non
     """The dense tower's output vector for every row."""
     ckpt, _ = load_saved(spark, tables_dir, model_id)
     typed = read_typed_log(spark, table_path(tables_dir, "typed_log"))
-    rows = spread_rows(typed).select("date", "label",
+    rows = typed.select("date", "label",
                                      dense_vector(DEFAULT_SPEC.dense).alias("dense"))
     return model.apply_model(rows, ckpt, "v0")
 
@@ -96,9 +89,7 @@ def lookup_embeddings(spark: SparkSession, tables_dir: str,
                       model_id: int | None = None) -> DataFrame:
     """The 26 indices of every row and their embedding vectors, in feature order."""
     rows, ckpt = model_inputs(spark, tables_dir, model_id=model_id)
-    n = len(ckpt.spec.sparse_features)
-    return rows.select("date", "label", "sparse",
-                       F.array(*[F.col(f"__e{i}") for i in range(n)]).alias("embedded"))
+    return model.apply_model(rows, ckpt, "embedded", ("date", "label", "sparse"))
 
 
 def pairwise_interactions(spark: SparkSession, tables_dir: str,

@@ -11,30 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Target size of one written file when the input is small enough to need fewer
-# files than allowed.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (file or folder), from the file system."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jvm_path).getLength())
-
-
-def files_for(spark: SparkSession, src_path: str, files: int | None) -> int | None:
-    """At most ``files`` files per partition, fewer for a small input.
-
-    About one file per ``TARGET_FILE_BYTES`` of input, so small inputs are
-    not scattered into many tiny files.
-    """
-    if files is None:
-        return None
-    needed = -(-path_bytes(spark, src_path) // TARGET_FILE_BYTES)
-    return max(1, min(files, needed))
-
-
 def spread_over_files(df: DataFrame, partition_col: str, files: int | None) -> DataFrame:
     """Arrange rows so each value of ``partition_col`` lands in at most ``files`` files.
 

@@ -149,22 +149,6 @@ def preview_rows(df: DataFrame, date=None, n: int = 10, date_col: str = "date")
     return filter_date(df, date, date_col).limit(n)
 
 
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before heavy per-row work.
-
-    A table stored as few large files (or row groups) scans in few tasks;
-    round-robin repartitioning then lets every core parse, encode or score.
-    A table that already scans in enough tasks is returned unchanged, so on
-    a cluster reading many files this costs nothing.
-    """
-    if df.isStreaming:
-        return df
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
-
-
 def read_tsv_logs(spark: SparkSession, path: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Raw headerless tab-separated logs (gzip or plain) as positional strings.
 

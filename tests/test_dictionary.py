@@ -51,7 +51,7 @@ def test_golden_encoding(spark, max_rank, max_coverage, expected):
     assert got == expected
 
 
-def test_two_level_rank_equals_plain_window(spark):
+def test_ranged_rank_equals_plain_window(spark):
     rng = random.Random(7)
     rows = []
     for f in ("a", "b", "c"):
@@ -62,11 +62,11 @@ def test_two_level_rank_equals_plain_window(spark):
     counts = (spark.createDataFrame(rows, "feature string, key bigint")
               .groupBy("feature", "key").agg(F.count(F.lit(1)).alias("frequency")))
     plain = sorted(map(tuple, dicts.rank_counts_with_window(counts).collect()))
-    for bits in (0, 3, 16, 40):
-        assert sorted(map(tuple, dicts.rank_counts(counts, bits).collect())) == plain
+    for partitions in (1, 3, 40):
+        assert sorted(map(tuple, dicts.rank_counts(counts, partitions).collect())) == plain
 
 
-def test_two_level_rank_on_the_log(spark, tables):
+def test_ranged_rank_on_the_log(spark, tables):
     from clickflow.sources.tables import read_typed_log
 
     counts = dicts.value_counts(read_typed_log(spark, f"{tables}/typed_log.parquet"))
@@ -116,3 +116,18 @@ def test_broadcast_cut():
     assert broadcast_cut({"a": 10, "b": 20}, 100) == 20
     assert broadcast_cut({"a": 10, "b": 200, "c": 300}, 110) == 50
     assert broadcast_cut({}, 10) == 0
+
+
+def test_no_task_ranks_a_whole_feature_of_unique_keys(spark, monkeypatch):
+    counts = spark.range(40_000).select(
+        F.lit("f14").alias("feature"), F.abs(F.xxhash64("id")).alias("key"),
+        F.lit(1).cast("bigint").alias("frequency"))
+    paths = []
+    keep = dicts.scratch_path
+    monkeypatch.setattr(dicts, "scratch_path",
+                        lambda *args: paths.append(keep(*args)) or paths[-1])
+    ranked = dicts.rank_counts(counts, 10)
+    in_order = [r["key"] for r in ranked.orderBy("frequency_rank").collect()]
+    assert in_order == sorted(in_order) and len(in_order) == 40_000
+    sizes = [r["count"] for r in spark.read.parquet(paths[0]).groupBy("__part").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 8_000

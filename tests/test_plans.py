@@ -51,9 +51,9 @@ def test_parsing_runs_without_python(spark, small_tables):
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]),
                           st.one_of(st.integers(0, 40), st.integers(0, 2 ** 62))),
                 min_size=1, max_size=300),
-       st.integers(0, 20))
-def test_three_level_rank_equals_window(spark, pairs, bits):
+       st.integers(1, 9))
+def test_ranged_rank_equals_window(spark, pairs, partitions):
     counts = (spark.createDataFrame(pairs, "feature string, key bigint")
               .groupBy("feature", "key").agg(F.count(F.lit(1)).alias("frequency")))
-    assert sorted(map(tuple, dicts.rank_counts(counts, bits).collect())) == \
+    assert sorted(map(tuple, dicts.rank_counts(counts, partitions).collect())) == \
         sorted(map(tuple, dicts.rank_counts_with_window(counts).collect()))
