@@ -6,11 +6,10 @@ as a literal, and every candidate key computes its similarity to each of
 them; a per-query top-k window keeps the best (limited per partition before
 the shuffle).
 
-``approx_similar_keys`` answers for every kept key without comparing all
-pairs: keys are ordered along several random directions, and each key is
-compared only with the keys within a fixed number of places of it in each
-ordering.  Every key gets at most ``2 * width * projections`` candidates,
-whose similarities are then computed exactly.
+``approx_similar_keys`` answers for every kept key.  Keys are packed into
+blocks, each pair of blocks is compared in one matrix product, and only the
+best few of a key in each block leave the task.  Pruning bounds the kept keys
+of a feature, so the work does not grow with the log.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,39 +76,51 @@ def similar_keys(kept: DataFrame, vectors: DataFrame, feature: str = "f14",
     return _top_k(pairs, feature, k)
 
 
+def _best_in_block(k: int):
+    """mapInArrow function: for each key of a block, its ``k`` most similar keys of another."""
+
+    def run(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                keys, units, others, other_units = (
+                    batch.column(c)[row].values.to_numpy(zero_copy_only=False)
+                    for c in ("keys", "units", "others", "other_units"))
+                near = units.reshape(len(keys), -1) @ other_units.reshape(len(others), -1).T
+                near[keys[:, None] == others[None, :]] = -np.inf
+                top = min(k, len(others))
+                place = np.argpartition(-near, top - 1, axis=1)[:, :top]
+                value = np.take_along_axis(near, place, axis=1).ravel()
+                real = np.isfinite(value)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(keys, top)[real]), pa.array(others[place].ravel()[real]),
+                     pa.array(value[real])], ["key", "neighbor", "similarity"])
+
+    return run
+
+
 def approx_similar_keys(kept: DataFrame, vectors: DataFrame, feature: str = "f14",
-                        k: int = 10, projections: int = 24, width: int = 24,
-                        seed: int = 0) -> DataFrame:
-    """For every kept key, about its ``k`` most similar kept keys.
+                        k: int = 10, block: int = 2048) -> DataFrame:
+    """For every kept key, its ``k`` most similar kept keys.
 
-    Candidates come from ``projections`` random orderings (``width`` places
-    either side); their similarities are exact.
+    A block has ``block`` consecutive ranks.  Among neighbours that are equally
+    similar any may be returned; a vector of zeros has no neighbours.
     """
-    keyed = key_vectors(kept, vectors, feature)
-    dim = len(keyed.select("unit").first()["unit"]) if keyed.take(1) else 0
-    if dim == 0:
+    blocks = (key_vectors(kept, vectors, feature).where(F.col("unit")[0].isNotNull())
+              .groupBy(F.floor((F.col("frequency_rank") - 1) / block).alias("block"))
+              .agg(F.collect_list(F.struct("key", "unit")).alias("rows"))
+              .select("block", F.col("rows.key").alias("keys"),
+                      F.flatten("rows.unit").alias("units")))
+    last = kept.where(F.col("feature") == F.lit(feature)).agg(
+        F.floor((F.max("frequency_rank") - 1) / block)).first()[0]
+    if last is None:
         return _empty(kept)
-    rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(projections, dim))
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    dir_array = F.array(*[F.struct(F.lit(t).alias("t"),
-                                   F.array(*[F.lit(float(x)) for x in d]).alias("d"))
-                          for t, d in enumerate(directions)])
-    placed = (keyed.select("key", "unit", F.explode(dir_array).alias("r"))
-              .select("key", F.col("r.t").alias("t"), _dot("unit", "r.d").alias("proj")))
-    order = Window.partitionBy("t").orderBy("proj", "key")
-    placed = placed.withColumn("pos", F.row_number().over(order)).select("key", "t", "pos")
-    offsets = F.explode(F.array(*[F.lit(o) for o in range(-width, width + 1) if o != 0]))
-    reach = (placed.select(F.col("key").alias("a"), "t", "pos", offsets.alias("off"))
-             .select("a", "t", (F.col("pos") + F.col("off")).alias("pos")))
-    cand = (reach.join(placed.select(F.col("key").alias("b"), "t", "pos"), ["t", "pos"])
-            .where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    units = keyed.select("key", "unit")
-    pairs = (cand.join(units.select(F.col("key").alias("a"), F.col("unit").alias("ua")), "a")
-             .join(units.select(F.col("key").alias("b"), F.col("unit").alias("ub")), "b")
-             .select(F.col("a").alias("key"), F.col("b").alias("neighbor"),
-                     _dot("ua", "ub").alias("similarity")))
-    return _top_k(pairs, feature, k)
+    pairs = (blocks.select("keys", "units", F.explode(F.sequence(F.lit(0), F.lit(last)))
+                           .alias("block"))
+             .join(blocks.select(F.col("block").cast("bigint"), F.col("keys").alias("others"),
+                                 F.col("units").alias("other_units")), "block"))
+    best = pairs.drop("block").mapInArrow(_best_in_block(k),
+                                          "key bigint, neighbor bigint, similarity double")
+    return _top_k(best, feature, k)
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> float:

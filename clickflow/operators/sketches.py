@@ -100,13 +100,15 @@ def heavy_key_counters(typed: DataFrame, capacity: int,
     ``counter <= true count <= counter + error`` for every key kept, and a
     key missing has a true count of at most ``error`` (= total / (capacity + 1)).
     """
-    from clickflow.session import ship_package
+    from clickflow.session import scratch_path, ship_package
 
     ship_package(typed.sparkSession)
     features = list(spec.sparse)
-    parts = typed.select(*features).mapInArrow(
-        _summaries(features, capacity),
-        "feature string, key bigint, counter bigint, rows bigint")
+    # Stored, as the counters below read the summaries several times.
+    path, columns = (scratch_path(typed.sparkSession, "key-summaries"),
+                     "feature string, key bigint, counter bigint, rows bigint")
+    typed.select(*features).mapInArrow(_summaries(features, capacity), columns).write.parquet(path)
+    parts = typed.sparkSession.read.schema(columns).parquet(path)
     totals = (parts.where(F.col("key").isNull()).groupBy("feature")
               .agg(F.sum("rows").alias("total")))
     merged = (parts.where(F.col("key").isNotNull()).groupBy("feature", "key")

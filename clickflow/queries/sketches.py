@@ -11,7 +11,7 @@ from clickflow.operators import sketches, similarity
 from clickflow.operators.batches import batch_summary, map_batches
 from clickflow.operators.model import select_spec_row
 from clickflow.queries.encoding import encode_fresh, stored_saved_kept
-from clickflow.session import table_path
+from clickflow.session import ship_package, table_path
 from clickflow.sources.tables import read_embedding_vectors, read_model_spec, read_typed_log
 from pyspark.sql import functions as F
 
@@ -57,7 +57,8 @@ def similar_keys(spark: SparkSession, tables_dir: str, feature: str = "f14", que
 
 def approx_similar_keys(spark: SparkSession, tables_dir: str, feature: str = "f14",
                         k: int = 10, model_id: int | None = None) -> DataFrame:
-    """Approximate most similar kept keys for every kept key of a feature."""
+    """Most similar kept keys for every kept key of a feature."""
+    ship_package(spark)
     kept, vectors = _saved_vectors(spark, tables_dir, model_id)
     return similarity.approx_similar_keys(kept, vectors, feature, k)
 
@@ -65,8 +66,6 @@ def approx_similar_keys(spark: SparkSession, tables_dir: str, feature: str = "f1
 def map_log_batches(spark: SparkSession, tables_dir: str, where=None,
                     limit: int | None = None) -> DataFrame:
     """Per-batch summary (rows, labelled, clicks) over the encoded log, in batches of 10,000."""
-    from clickflow.session import ship_package
-
     ship_package(spark)
     return map_batches(encode_fresh(spark, tables_dir), batch_summary,
                        "batch_rows bigint, labelled bigint, clicks bigint", where, limit)

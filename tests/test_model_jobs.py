@@ -95,7 +95,8 @@ def test_resumed_run_equals_unbroken_run(spark, small_tables, out_dir):
     spec = ModelSpec(embedding_dim=4, dense_layers=(8, 4), final_layers=(8, 1),
                      train_embeddings=True)
     encoded = encode_fresh(spark, small_tables)
-    n_steps = prepare_batches(spark, encoded, spec, 64, 0, f"{out_dir}/batches")
+    n_steps = 6
+    prepare_batches(encoded, spec, n_steps, 0, f"{out_dir}/batches")
     sizes = {r["feature"]: r["max_idx"] + 5 for r in
              encoded.agg(*[F.max(f"{f}_idx").alias(f) for f in spec.sparse_features])
              .unpivot([], list(spec.sparse_features), "feature", "max_idx").collect()}
@@ -140,3 +141,42 @@ def test_vectors_beyond_the_broadcast_budget_are_joined_the_same(spark, small_ta
 
     budget_rows = 20_000 // (4 * ckpt.spec.embedding_dim + 48)
     assert broadcast_cut(sizes, budget_rows) < max(sizes.values())
+
+
+def test_saved_run_resumes_from_its_checkpoint(spark, small_tables):
+    from clickflow.queries.training import resume_saved
+    from clickflow.sources.tables import read_loss_history, read_typed_log
+
+    ckpt, _ = model_queries.load_saved(spark, small_tables)
+    log, state, work = resume_saved(spark, small_tables, 3, 0)
+    got = {r["step"]: r for r in log.collect()}
+    assert sorted(got) == [ckpt.step + i for i in (1, 2, 3)] and state.step == ckpt.step + 3
+    assert {r["run_id"] for r in got.values()} == {ckpt.run_id}
+    labelled = read_typed_log(spark, f"{small_tables}/typed_log.parquet").where("label is not null")
+    assert 0 <= sum(r["rows"] for r in got.values()) < labelled.count()
+    history = read_loss_history(spark, f"{work}/loss_history").where(F.col("run_id") == ckpt.run_id)
+    later = history.where(F.col("step") > ckpt.step).collect()
+    assert {r["step"]: r["value"] for r in later} == {s: r["loss"] for s, r in got.items()
+                                                      if r["rows"]}
+    assert len(later) == len({r["step"] for r in later})
+
+
+def test_tables_of_the_full_dictionary_size_can_be_trained(spark):
+    rng = np.random.default_rng(1)
+    spec = ModelSpec(embedding_dim=4, dense_layers=(4,), final_layers=(4, 1), train_embeddings=True)
+    tables = [rng.normal(size=(100_101, 4)).astype(np.float32) for _ in range(26)]
+    state = training.TrainState.fresh(spec, tables, 0)
+    rows = spark.createDataFrame(
+        [([0.5] * 13, [int(i) for i in rng.integers(0, 100_101, 26)], float(k % 2))
+         for k in range(40)], "dense array<float>, sparse array<int>, label double").repartition(20)
+    n, loss, grads, tables_grad = training.step_gradients(rows, state, True)
+    frame = rows.toPandas()
+    sparse = np.stack(frame["sparse"].to_numpy())
+    expected = network.gradient_sums(
+        np.stack(frame["dense"].to_numpy()).astype(float), network.gather(state.embeddings, sparse),
+        frame["label"].to_numpy(), state.dense, state.final, True)
+    assert n == 40 and loss == pytest.approx(expected[0] / 40, rel=1e-6)
+    assert np.allclose(grads[0][0], expected[1][0][0] / 40, atol=1e-7)
+    idx, values = tables_grad[3]
+    assert set(idx) == set(sparse[:, 3])
+    assert np.allclose(values.sum(axis=0), expected[3][:, 3].sum(axis=0) / 40, atol=1e-7)

@@ -79,7 +79,26 @@ def test_approximate_neighbours_recall(spark):
         [("f1", i + 2, [float(x) for x in vecs[i]]) for i in range(n)],
         "feature string, idx int, vector array<float>")
     exact = similarity.similar_keys(kept, vectors, "f1", queries=n, k=10)
-    approx = similarity.approx_similar_keys(kept, vectors, "f1", k=10)
+    approx = similarity.approx_similar_keys(kept, vectors, "f1", k=10, block=128)
     assert similarity.recall_at_k(approx, exact) >= 0.9
     assert approx.where(F.col("key") == F.col("neighbor")).count() == 0
     assert approx.groupBy("key", "neighbor").count().where("count > 1").count() == 0
+
+
+def test_neighbours_of_thousands_of_random_vectors(spark):
+    n, dim, k = 3500, 64, 10
+    vecs = np.random.default_rng(9).normal(size=(n, dim)).astype(np.float32)
+    kept = spark.createDataFrame([("f1", 7 * i, i + 1) for i in range(n)],
+                                 "feature string, key bigint, frequency_rank int")
+    vectors = spark.createDataFrame([("f1", i + 2, vecs[i].tolist()) for i in range(n)],
+                                    "feature string, idx int, vector array<float>")
+    unit = vecs / np.linalg.norm(vecs.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T
+    np.fill_diagonal(near, -2)
+    expected = np.argsort(-near, axis=1)[:, :k]
+    got = similarity.approx_similar_keys(kept, vectors, "f1", k).toPandas()
+    assert len(got) == n * k
+    found = {key: set(part) for key, part in got.groupby("key")["neighbor"]}
+    hits = sum(len(found[7 * i] & {7 * int(j) for j in expected[i]}) for i in range(n))
+    assert hits >= 0.99 * n * k
+    assert np.allclose(got["similarity"], near[got["key"] // 7, got["neighbor"] // 7])
