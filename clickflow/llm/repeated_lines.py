@@ -1,27 +1,24 @@
 """Delete runs of lines that an earlier document, or an earlier place, already has.
 
-Winnowing picks fingerprints among the line hashes of each document: of every
-window of lines that holds ``least_words`` words, the smallest hash.  So two
-places that share a run of that length share a fingerprint, while most lines
-need not be compared.  Each fingerprint meets its first occurrence, the match is
-extended line by line in both directions, and stretches of repeated lines with
-at least ``least_words`` words are deleted.  Past its last fingerprint a shared
-run has fewer words than a window, so no match reaches further than that.
-
-A fingerprint carries the few lines around it, so no document's lines are sent
-to another document, and a line that a third of all documents share meets one
-first occurrence instead of all the others.
+Every shared run of at least ``least_words`` words is made of short windows: the
+shortest runs of enough words that begin at one of its lines, or end at one.
+Each window is known by the hash of all its lines, so it meets the first place
+that has the same lines in the same order, however often one of them stands
+elsewhere.  The lines of all windows that have an earlier place are deleted.
+
+A window is a hash and its place, so no document's lines are sent to another
+document, and a window that a third of all documents share meets one first
+occurrence instead of all the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +26,7 @@ from clickflow.llm.frames import free_name
 from clickflow.llm.words import release_held, slices, texts_of
 from clickflow.session import scratch_path, ship_package
 
-MARK_SCHEMA = ("doc_id long, row_key long, line int, mark long, before array<long>, "
-               "after array<long>")
+WINDOW_SCHEMA = "doc_id long, row_key long, begin int, end int, mark long"
 
 
 def lines_of(text: str) -> tuple[list[int], list[int]]:
@@ -40,112 +36,83 @@ def lines_of(text: str) -> tuple[list[int], list[int]]:
     return where, [counts[i] for i in where]
 
 
-def winnow(hashes: list[int], words: list[int], least_words: int) -> list[int]:
-    """Places of the smallest hash, the last of equals, of each window of enough words."""
-    picked: list[int] = []
+def windows(words: list[int], least_words: int) -> list[tuple[int, int]]:
+    """The shortest runs of enough words from each line on, and up to each line.
+
+    ``words`` has the word count of each line.  Together the windows within a
+    run of at least ``least_words`` words hold all its lines.
+    """
+    found = set()
     end = total = 0
-    best = -1
-    for begin in range(len(hashes)):
-        while end < len(hashes) and total < least_words:
+    for begin, n in enumerate(words):
+        while end < len(words) and total < least_words:
             total += words[end]
-            if best >= begin and hashes[end] <= hashes[best]:
-                best = end
             end += 1
         if total < least_words:
             break
-        if best < begin:
-            best = min(range(begin, end), key=lambda i: (hashes[i], -i))
-        if not picked or picked[-1] != best:
-            picked.append(best)
-        total -= words[begin]
-    return picked
-
-
-def near(hashes: list[int], words: list[int], least_words: int) -> list[int]:
-    """The first hashes, as long as their lines have fewer than ``least_words`` words in all."""
-    for n, total in enumerate(accumulate(words)):
+        found.add((begin, end))
+        total -= n
+    begin = total = 0
+    for end, n in enumerate(words, 1):
+        total += n
+        while total - words[begin] >= least_words:
+            total -= words[begin]
+            begin += 1
         if total >= least_words:
-            return hashes[:n]
-    return hashes
+            found.add((begin, end))
+    return sorted(found)
 
 
-def line_marks(documents: DataFrame, least_words: int) -> DataFrame:
-    """The fingerprints of every document, each with the line hashes around it.
+def line_windows(documents: DataFrame, least_words: int) -> DataFrame:
+    """The windows of every document; ``mark`` is the hash of a window's lines.
 
-    ``line`` counts lines that have words.  ``before`` (nearest first) and
-    ``after`` have fewer than ``least_words`` words each.
+    ``begin`` and ``end`` count lines that have words; ``end`` is the line after the last.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_held()
         digest = xxhash.xxh3_64_intdigest
         for batch in slices(batches):
-            rows, line, mark, before, after = [], [], [], [], []
+            rows, begins, ends, marks = [], [], [], []
             for row, text in enumerate(texts_of(batch)):
-                lines = text.split("\n")
                 where, words = lines_of(text)
                 if sum(words) < least_words:
                     continue
-                hashes = [digest(lines[i].strip()) - (1 << 63) for i in where]
-                picked = winnow(hashes, words, least_words)
-                for at in picked:
+                lines = text.split("\n")
+                hashes = b"".join(xxhash.xxh3_64_digest(lines[i].strip()) for i in where)
+                for begin, end in windows(words, least_words):
                     rows.append(row)
-                    line.append(at)
-                    mark.append(hashes[at])
-                    before.append(near(hashes[max(0, at - least_words):at][::-1],
-                                       words[max(0, at - least_words):at][::-1], least_words))
-                    after.append(near(hashes[at + 1:at + 1 + least_words],
-                                      words[at + 1:at + 1 + least_words], least_words))
+                    begins.append(begin)
+                    ends.append(end)
+                    marks.append(digest(hashes[8 * begin:8 * end]) - (1 << 63))
             own = pa.array(rows, pa.int64())
-            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(own), batch.column("row_key").take(own),
-                 pa.array(line, pa.int32()), pa.array(mark, pa.int64()),
-                 pa.array(before, longs), pa.array(after, longs)],
-                ["doc_id", "row_key", "line", "mark", "before", "after"])
-
-    return documents.mapInArrow(run, MARK_SCHEMA)
-
+                 pa.array(begins, pa.int32()), pa.array(ends, pa.int32()),
+                 pa.array(marks, pa.int64())],
+                ["doc_id", "row_key", "begin", "end", "mark"])
 
-def _equal_lines(a: Column, b: Column) -> Column:
-    """How many lines two lists have in common from their beginning on."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(same, False)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(same)).cast("int")
+    return documents.mapInArrow(run, WINDOW_SCHEMA)
 
 
-def first_places(marks: DataFrame) -> DataFrame:
-    """For each fingerprint with several places the first of them, and the lines around it."""
-    place = F.struct("doc_id", "row_key", "line").alias("place")
-    return (marks.groupBy("mark")
-            .agg(F.min(F.struct(place, "before", "after")).alias("first"),
+def first_places(found: DataFrame) -> DataFrame:
+    """For each window with several places the first of them."""
+    return (found.groupBy("mark")
+            .agg(F.min(F.struct("doc_id", "row_key", "begin")).alias("first"),
                  F.count(F.lit(1)).alias("places")).where("places > 1").drop("places"))
 
 
-def repeated_ranges(marks: DataFrame, first: DataFrame) -> DataFrame:
+def repeated_ranges(found: DataFrame, first: DataFrame) -> DataFrame:
     """``row_key`` and the ``ranges`` of its lines that an earlier place has too."""
-    later = marks.join(first, "mark").where(
-        F.struct("doc_id", "row_key", "line") > F.col("first.place"))
-    return (later.select("row_key", F.struct(
-        (F.col("line") - _equal_lines(F.col("before"), F.col("first.before"))).alias("from"),
-        (F.col("line") + _equal_lines(F.col("after"), F.col("first.after"))).alias("to"))
-        .alias("range")).groupBy("row_key").agg(F.collect_set("range").alias("ranges")))
-
-
-def without_ranges(text: str, ranges: list[dict], least_words: int) -> tuple[str, int]:
-    """The text without its repeated stretches of enough words, and the lines deleted."""
-    where, words = lines_of(text)
-    repeated = np.zeros(len(where) + 1, bool)
-    for r in ranges:
-        repeated[r["from"]:r["to"] + 1] = True
-    repeated[len(where):] = False
-    edges = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2)
-    gone: set[int] = set()
-    for begin, end in edges.tolist():
-        if sum(words[begin:end]) >= least_words:
-            gone.update(where[begin:end])
-    if not gone:
-        return text, 0
+    later = found.join(first, "mark").where(F.struct("doc_id", "row_key", "begin") > F.col("first"))
+    return (later.groupBy("row_key")
+            .agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
+
+
+def without_ranges(text: str, ranges: list[dict]) -> tuple[str, int]:
+    """The text without the lines in the ranges, and how many these are."""
+    where, _ = lines_of(text)
+    gone = {i for r in ranges for i in where[r["begin"]:r["end"]]}
     return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone), len(gone)
 
 
@@ -167,15 +134,15 @@ def delete_repeated_lines(documents: DataFrame, least_words: int = 50,
     ship_package(spark)
     key, ranges = free_name(documents, "row_key"), free_name(documents, "ranges")
     keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
-    path = scratch_path(spark, "line-marks")
-    line_marks(keyed.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            F.col("text").cast("string").alias("text"),
-                            F.col(key).alias("row_key")), least_words).write.parquet(path)
-    marks = spark.read.schema(MARK_SCHEMA).parquet(path)
+    path = scratch_path(spark, "line-windows")
+    line_windows(keyed.select(F.col("doc_id").cast("long").alias("doc_id"),
+                              F.col("text").cast("string").alias("text"),
+                              F.col(key).alias("row_key")), least_words).write.parquet(path)
+    stored = spark.read.schema(WINDOW_SCHEMA).parquet(path)
     # Stored, so that the join below shuffles both sides itself and can split a frequent mark.
-    first_path = scratch_path(spark, "first-lines")
-    first_places(marks).write.parquet(first_path)
-    found = repeated_ranges(marks, spark.read.parquet(first_path))
+    first_path = scratch_path(spark, "first-windows")
+    first_places(stored).write.parquet(first_path)
+    found = repeated_ranges(stored, spark.read.parquet(first_path))
     joined = keyed.join(found.select(F.col("row_key").alias(key), F.col("ranges").alias(ranges)),
                         key, "left").select(*documents.columns, ranges)
     schema = T.StructType([*documents.schema.fields, T.StructField(count_column, T.IntegerType())])
@@ -191,7 +158,7 @@ def delete_repeated_lines(documents: DataFrame, least_words: int = 50,
                 texts = batch.column("text").to_pylist()
                 for i in hit.tolist():
                     texts[i], deleted[i] = without_ranges(
-                        texts[i], batch.column(ranges)[i].as_py(), least_words)
+                        texts[i], batch.column(ranges)[i].as_py())
                 columns[text_at] = pa.array(texts, batch.column("text").type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(deleted)],
                                              [*batch.schema.names[:-1], count_column])

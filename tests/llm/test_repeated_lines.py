@@ -7,19 +7,18 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickflow.llm.repeated_lines import delete_repeated_lines, winnow
+from clickflow.llm.repeated_lines import delete_repeated_lines, windows
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 9), st.integers(1, 6)), max_size=25), st.integers(1, 12))
-def test_every_window_of_enough_words_has_its_smallest_hash_picked(lines, least):
-    hashes, words = [h for h, _ in lines], [w for _, w in lines]
-    picked = set(winnow(hashes, words, least))
-    for begin in range(len(lines)):
-        end = next((e for e in range(begin, len(lines)) if sum(words[begin:e + 1]) >= least), None)
-        if end is not None:
-            low = min(hashes[begin:end + 1])
-            assert max(i for i in range(begin, end + 1) if hashes[i] == low) in picked
+@given(st.lists(st.integers(1, 6), max_size=25), st.integers(1, 12), st.data())
+def test_windows_within_a_run_of_enough_words_hold_all_its_lines(words, least, data):
+    found = windows(words, least)
+    assert all(sum(words[begin:end]) >= least for begin, end in found)
+    first = data.draw(st.integers(0, len(words)))
+    last = data.draw(st.integers(first, len(words)))
+    held = {i for begin, end in found if first <= begin and end <= last for i in range(begin, end)}
+    assert held == (set(range(first, last)) if sum(words[first:last]) >= least else set())
 
 
 def plain(docs, least):
@@ -66,3 +65,15 @@ def test_runs_are_deleted_like_brute_force(spark):
 def test_equal_rows_keep_their_text(spark):
     df = spark.createDataFrame([(1, "a b c\nd e f")] * 3, "doc_id long, text string")
     assert [r.text for r in delete_repeated_lines(df, 4).collect()] == ["a b c\nd e f"] * 3
+
+
+def test_a_passage_goes_though_each_of_its_lines_stood_elsewhere_before(spark):
+    passage = [f"{w} one two three" for w in ("amber", "birch", "cedar", "delta")]
+    docs = [(k, "\n".join([x] * 3)) for k, x in enumerate(passage)]
+    docs += [(10, "\n".join(["ten begins here", *passage])),
+             (11, "\n".join([*passage, "eleven ends here"])),
+             # Every line came before, but never two of them in this order.
+             (12, "\n".join(passage[::-1]))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in delete_repeated_lines(df, 12).collect()}
+    assert got == dict(docs) | {11: "eleven ends here"}
