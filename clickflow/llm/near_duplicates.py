@@ -11,12 +11,14 @@ one there, on the sketches and then on the full sets.  Confirmed links join
 components.  After that, members of one bucket are compared only if they are in
 different components and the shingles that no other set has leave a link
 possible.  So a bucket of thousands of near copies costs a comparison for each,
-and no link is left out.
+and no link in it is left out.  The bands follow the wanted similarity, so that
+hardly any link has none in common.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +30,25 @@ from pyspark.sql import functions as F
 from clickflow.llm.words import release_held, slices
 from clickflow.session import scratch_path, ship_package
 
-#: Bands of the sketch and coordinates of each.  Of the links at a similarity of
-#: 0.85, (1 - 0.85 ** 6) ** 24, or one in 90,000, share no band.
-BANDS, ROWS = 24, 6
-SIZE = BANDS * ROWS
+#: Coordinates of a sketch, as nearly as whole bands allow.
+SIZE = 144
+#: At most this share of the pairs that are just similar enough has no band in common.
+MISSED = 1 / 85_000
 
 _GOLDEN = 0x9E3779B97F4A7C15
 _EMPTY = np.uint64(2 ** 64 - 1)
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Bands of a sketch and coordinates of each, for links from ``percent`` hundredths on.
+
+    Of the pairs at a similarity of s, (1 - s ** rows) ** bands share no band.
+    """
+    share = min(max(percent, 1), 99) / 100
+    fits = [(ceil(log(MISSED) / log1p(-share ** rows)), rows) for rows in range(1, 21)]
+    return min(fits, key=lambda f: abs(f[0] * f[1] - SIZE))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Well-spread hashes of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -77,45 +89,46 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
             np.cumsum([len(s) for s in sets], dtype=np.int64))
 
 
-def sketches(sets: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row of ``SIZE`` coordinates for each set; an empty set's row is left empty."""
-    out = np.full(len(ends) * SIZE, _EMPTY)
+def sketches(sets: np.ndarray, ends: np.ndarray, size: int = SIZE) -> np.ndarray:
+    """A row of ``size`` coordinates for each set; an empty set's row is left empty."""
+    out = np.full(len(ends) * size, _EMPTY)
     owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    for step in range(2 * SIZE):
+    for step in range(2 * size):
         if not len(sets):
             break
         drawn = mixed(sets + np.uint64((step + 1) * _GOLDEN % 2 ** 64))
-        place = ((drawn >> np.uint64(40)) * np.uint64(SIZE) >> np.uint64(24)).astype(np.int64) \
-            if step < SIZE else step - SIZE
+        place = ((drawn >> np.uint64(40)) * np.uint64(size) >> np.uint64(24)).astype(np.int64) \
+            if step < size else step - size
         value = (drawn & np.uint64(2 ** 40 - 1)) | np.uint64(step << 50)
-        np.minimum.at(out, owner * SIZE + place, value)
-        open_sets = (out.reshape(-1, SIZE) == _EMPTY).any(axis=1)[owner]
+        np.minimum.at(out, owner * size + place, value)
+        open_sets = (out.reshape(-1, size) == _EMPTY).any(axis=1)[owner]
         sets, owner = sets[open_sets], owner[open_sets]
-    return out.reshape(-1, SIZE)
+    return out.reshape(-1, size)
 
 
-def band_keys(rows: np.ndarray) -> np.ndarray:
+def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
     """A key for each band of each sketch; equal keys mean equal bands."""
-    parts = rows.reshape(-1, BANDS, ROWS)
-    key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
-    for k in range(ROWS):
+    parts = rows.reshape(len(rows), bands, -1)
+    key = np.broadcast_to(np.arange(bands, dtype=np.uint64), parts.shape[:2])
+    for k in range(parts.shape[2]):
         key = mixed(key + parts[:, :, k])
     return key.view(np.int64)
 
 
-def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
+def sketch_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``set_key``, ``n_shingles``, ``bands`` and the short ``sketch`` of each row."""
+    n_bands, n_rows = banding(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_held()
         for batch in slices(batches):
             sets, ends = shingle_sets(batch.column("text"), width)
-            rows = sketches(sets, ends)
+            rows = sketches(sets, ends, n_bands * n_rows)
             sizes = np.diff(ends, prepend=0)
             keys = [xxhash.xxh3_128_digest(sets[a:b]) for a, b in zip(ends - sizes, ends)]
             bands = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, (len(ends) + 1) * BANDS, BANDS), pa.int32()),
-                pa.array(band_keys(rows).ravel()))
+                pa.array(np.arange(0, (len(ends) + 1) * n_bands, n_bands), pa.int32()),
+                pa.array(band_keys(rows, n_bands).ravel()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sizes), bands,
                  pa.array([r.tobytes() for r in mixed(rows).astype(np.uint8)], pa.binary())],
@@ -181,8 +194,10 @@ def sketches_agree(percent: int) -> Column:
     do in all but three of 100,000 cases.
     """
     share = percent / 100
-    least = SIZE * share - 4 * (SIZE * share * (1 - share)) ** 0.5
-    return F.expr(f"size(filter(sequence(1, {SIZE}), i -> substring(a_sketch, i, 1) = "
+    n_bands, n_rows = banding(percent)
+    size = n_bands * n_rows
+    least = size * share - 4 * (size * share * (1 - share)) ** 0.5
+    return F.expr(f"size(filter(sequence(1, {size}), i -> substring(a_sketch, i, 1) = "
                   f"substring(b_sketch, i, 1))) >= {least}")
 
 
@@ -286,7 +301,7 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     """
     ship_package(documents.sparkSession)
     documents = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    rows = stored(sketch_documents(documents, width), "sketches")
+    rows = stored(sketch_documents(documents, width, percent), "sketches")
     classes = stored(
         rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"))

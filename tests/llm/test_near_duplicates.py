@@ -8,8 +8,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from clickflow.llm.near_duplicates import (SIZE, components, group_near_duplicates, shingle_sets,
-                                           sketches)
+from clickflow.llm.near_duplicates import (SIZE, band_keys, banding, components,
+                                           group_near_duplicates, shingle_sets, sketches)
 
 
 def plain_set(text, width):
@@ -73,3 +73,17 @@ def test_sketches_fill_and_estimate():
     rows = sketches(sets, ends)
     assert (rows[:3] < 2 ** 63).all() and (rows[3] == np.uint64(2 ** 64 - 1)).all()
     assert abs((rows[1] == rows[2]).sum() / SIZE - 798 / 1198) < 0.2
+
+
+def test_pairs_just_similar_enough_share_a_band():
+    for percent in (50, 80, 85, 95):
+        bands, rows = banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1 / 85_000
+    # Of the 100 shingles of each pair both sets have 80: a similarity of 0.8.
+    rng = np.random.default_rng(4)
+    shared = np.repeat(rng.integers(0, 2 ** 63, (20_000, 80), np.uint64), 2, axis=0)
+    sets = np.concatenate([shared, rng.integers(0, 2 ** 63, (40_000, 10), np.uint64)], axis=1)
+    bands, rows = banding(80)
+    found = sketches(sets.ravel(), np.arange(1, 40_001) * 90, bands * rows)
+    keys = band_keys(found, bands).reshape(-1, 2, bands)
+    assert (keys[:, 0] != keys[:, 1]).all(axis=1).sum() <= 3
