@@ -77,25 +77,28 @@ def calibrate(savings: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple
 
 
 def bounded_sample(rows: DataFrame, group: str, most: int, chars: int) -> list:
-    """About ``most`` ``(group, text)`` rows of each value of ``group``, spread over all rows.
+    """``most`` to twice as many distinct texts of each value of ``group``, or all if it has fewer.
 
-    A row is taken if its hash falls into its group's share, so the choice is
-    the same in every run.  Of a longer text, ``chars`` characters are taken.
+    A text is taken if its hash falls into its group's share, so the choice is
+    the same in every run, and thousands of copies count and come as one.  Of a
+    longer text, ``chars`` characters are taken.
     """
-    sizes = {r[0]: r[1] for r in rows.groupBy(group).count().collect()}
+    rows = rows.select(group, "text", F.xxhash64(group, "text").alias("key"))
+    sizes = {r[0]: r[1] for r in rows.groupBy(group)
+             .agg(F.approx_count_distinct("key", 0.02)).collect()}
     if not sizes:
         return []
     every = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, max(1, n // most))])
-    chosen = rows.where(F.pmod(F.xxhash64(*rows.columns), every[F.col(group)]) == 0)
-    return sorted(chosen.select(group, F.substring("text", 1, chars).alias("text"))
-                  .limit(4 * most * len(sizes)).collect())
+    chosen = rows.where(F.pmod("key", every[F.col(group)]) == 0)
+    return sorted(chosen.select(group, F.substring("text", 1, chars).alias("text"), "key")
+                  .distinct().drop("key").collect())
 
 
 def learn_quality(labelled: DataFrame, rows_per_label: int = 1500, chars: int = 20_000,
                   dictionary_bytes: int = 110 * 1024) -> QualityModel:
     """Learn from ``(text, quality)`` rows with quality 1 for good and 0 for bad.
 
-    A sample of about ``rows_per_label`` rows a label, at most ``chars``
+    A sample of about ``rows_per_label`` texts a label, at most ``chars``
     characters of each, is gathered: half of it trains the dictionaries, the
     other half the calibration.  Rows with a null are ignored.  Without both
     labels, or with too little text for a dictionary, every text scores the

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from clickflow.llm.language_id import (identify_languages, keep_identified, learn_languages,
                                        phrases, suffix_automaton)
 from clickflow.llm.license_notices import find_notices
-from clickflow.llm.quality import learn_quality, score_quality
+from clickflow.llm.quality import bounded_sample, learn_quality, score_quality
 from clickflow.llm.url_rules import judge_urls
 
 
@@ -63,6 +63,16 @@ def test_quality_of_held_out_texts(spark):
     assert len({r.score for r in score_quality(df, learn_quality(df.limit(0))).collect()}) == 1
 
 
+def test_copies_take_no_other_text_out_of_a_sample(spark):
+    rows = [(f"{label} text {i % 40}", label) for label in ("a", "b") for i in range(4000)]
+    rows += [(f"c text {i}", "c") for i in range(3)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    found = [tuple(r) for r in bounded_sample(df, "lang", 10, 100)]
+    assert len(set(found)) == len(found) and {k for k, _ in found} == {"a", "b", "c"}
+    assert sum(k == "c" for k, _ in found) == 3
+    assert all(3 <= sum(k == label for k, _ in found) <= 25 for label in ("a", "b"))
+
+
 def test_url_verdicts(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.b", "/x", "block"),
