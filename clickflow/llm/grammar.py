@@ -81,22 +81,39 @@ def _peaks(counts: np.ndarray) -> np.ndarray:
     return np.repeat(begin, size) + 2 * inside
 
 
-def compress(ids: np.ndarray, least_uses: int = 4, least_gain: float = 0.02) -> Grammar:
+def _ranks(pairs: np.ndarray, least_uses: int) -> np.ndarray:
+    """For each place the rank of its pair by uses that don't overlap; 0 if it has too few."""
+    _, which = np.unique(pairs, return_inverse=True)
+    place = np.arange(len(which))
+    begins = np.concatenate([[True], which[1:] != which[:-1]])
+    offset = place - np.maximum.accumulate(np.where(begins, place, 0))
+    uses = np.bincount(which[offset % 2 == 0])
+    rank = np.empty(len(uses), np.int64)
+    rank[np.argsort(uses, kind="stable")] = np.arange(1, len(uses) + 1)
+    rank[uses < least_uses] = 0
+    return rank[which]
+
+
+def compress(ids: np.ndarray, least_uses: int = 4, least_gain: float = 0) -> Grammar:
     """The grammar of an id sequence.
 
     A pair gets a rule if a round uses it at least ``least_uses`` times; the
-    rounds end when one shortens the sequence by less than ``least_gain``.
+    rounds end when no pair is left that can be used so often, or when one
+    shortens the sequence by less than ``least_gain``.  Pairs are counted by
+    hash slots first, and exactly once these show no more.
     """
     symbols = ids.astype(SYMBOL)
     first = int(symbols.max(initial=0)) + 1
     left, right = [np.empty(0, SYMBOL)], [np.empty(0, SYMBOL)]
     lengths = np.empty(0, np.int64)
+    exact = False
     while len(symbols) > 1:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         slots = (pairs * _MIX >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-        counts = np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)[slots]
+        counts = _ranks(pairs, least_uses) if exact else \
+            np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)[slots]
         at = _peaks(counts)
-        at = at[counts[at] >= least_uses]
+        at = at[counts[at] >= (1 if exact else least_uses)]
         wanted, uses = np.unique(pairs[at], return_counts=True)
         wanted = wanted[uses >= least_uses]
         # Pairs that share a slot wait for another round, but for one of them.
@@ -105,7 +122,10 @@ def compress(ids: np.ndarray, least_uses: int = 4, least_gain: float = 0.02) ->
         owner[own] = np.arange(len(wanted))
         wanted = wanted[owner[own] == np.arange(len(wanted))]
         if not len(wanted):
-            break
+            if exact:
+                break
+            exact = True
+            continue
         owner[:] = -1
         owner[(wanted * _MIX >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)] = \
             np.arange(len(wanted))

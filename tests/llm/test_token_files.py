@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -28,6 +29,15 @@ def test_repeated_text_becomes_rules():
     assert grammar.sizes().sum() == 4000
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.random.default_rng(5).zipf(1.3, 60_000).clip(max=3000).astype(np.uint32)
+    grammar = compress(ids)
+    assert (grammar.decode() == ids).all()
+    pairs = Counter(p for p in zip(grammar.symbols.tolist(), grammar.symbols[1:].tolist())
+                    if p[0] != p[1])
+    assert max(pairs.values()) < 4
+
+
 def test_files_hold_the_ids_in_document_order(spark, out_dir):
     texts = {k: " ".join(["river", "stone", str(k)] * (k % 7)) for k in range(300, 0, -1)}
     texts |= {301: None, 302: "", 303: "word " * 5000}
