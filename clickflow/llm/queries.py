@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickflow.llm import language_id, packing, quality, token_files, url_rules
+from clickflow.llm import language_id, mixing, packing, quality, token_files, url_rules
 from clickflow.llm import benchmark_leaks as leaks
 from clickflow.llm import license_notices as notices
 from clickflow.llm import near_duplicates as near
@@ -89,3 +90,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-sensitive fingerprints of every document, compared with an edited text."""
     return fingerprints.compare_edited(documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents mixed with weights 1, 2 and 3 for their sources in turn, 3 times at most."""
+    docs = documents(spark, tables_dir)
+    names = docs.select(F.col("source").cast("string").alias("source"),
+                        F.lit(1).alias("one")).distinct()
+    ranked = mixing.total_before(names, [], [F.asc_nulls_last("source")], "one", "rank")
+    weights = ranked.select("source", (F.col("rank") % 3 + 1).alias("weight"))
+    return mixing.mix_documents(docs, weights, most_epochs=3)
