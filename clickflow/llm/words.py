@@ -89,3 +89,34 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch as strings; a null is an empty text."""
     return pc.fill_null(batch.column(column), "").to_pylist()
+
+
+def byte_set(members: bytes) -> np.ndarray:
+    """Which of the 256 bytes are in ``members``."""
+    out = np.zeros(256, bool)
+    out[list(members)] = True
+    return out
+
+
+#: The bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
+SPACES = byte_set(b" \t\n\x0b\x0c\r")
+
+
+class SplitWords:
+    """The words of UTF-8 text between bytes of a set, found without a loop over them.
+
+    ``start`` and ``end`` are their places in ``raw``; ``which`` points to each word
+    among the distinct ones in ``words``.
+    """
+
+    def __init__(self, raw: np.ndarray, between: np.ndarray):
+        gap = between[raw]
+        edge = np.flatnonzero(np.diff(gap, prepend=True, append=True))
+        self.start, self.end = edge[::2], edge[1::2]
+        offsets = np.zeros(len(self.start) + 1, np.int32)
+        np.cumsum(self.end - self.start, out=offsets[1:])
+        found = pa.Array.from_buffers(
+            pa.binary(), len(self.start),
+            [None, pa.py_buffer(offsets), pa.py_buffer(raw[~gap])]).dictionary_encode()
+        self.which = found.indices.to_numpy()
+        self.words = found.dictionary
