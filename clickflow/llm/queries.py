@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import language_id, mixing, packing, quality, token_files, url_rules
 from clickflow.llm import benchmark_leaks as leaks
+from clickflow.llm import collocations as phrases
 from clickflow.llm import license_notices as notices
 from clickflow.llm import near_duplicates as near
 from clickflow.llm import order_fingerprints as fingerprints
@@ -100,3 +101,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = mixing.total_before(names, [], [F.asc_nulls_last("source")], "one", "rank")
     weights = ranked.select("source", (F.col("rank") % 3 + 1).alias("weight"))
     return mixing.mix_documents(docs, weights, most_epochs=3)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.find_collocations(documents(spark, tables_dir))

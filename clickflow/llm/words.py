@@ -72,11 +72,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in pieces of at most about ``most_bytes`` of text.
 
-    A longer single text is a piece of its own; empty batches give nothing.
+    ``column`` holds texts or lists of 64-bit integers.  A longer single row is a piece of
+    its own; empty batches give nothing.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(
-            zero_copy_only=False).astype(np.int64)
+        values = batch.column(column)
+        sizes = (pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type)
+                 else pc.binary_length(values))
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(sizes + 64)
         start = 0
         while start < batch.num_rows:
