@@ -9,6 +9,7 @@ its first or last word among n.  Phrases between rare words, which have the high
 are grown first, word by word from parts that are frequent enough.  The last score that
 still counts then tells up to which count first and last words can matter, and these are
 searched next.  After that a language is settled, as its last score can only have risen.
+As long as a language has too few phrases, the limit is raised.
 """
 
 from __future__ import annotations
@@ -23,15 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.hash_filter import HashFilter
-from clickflow.llm.words import SplitWords, byte_set, release_held, slices, texts_of
+from clickflow.llm.words import SplitWords, byte_set, marked, release_held, slices, texts_of
 from clickflow.session import scratch_path, ship_package
 
 #: A phrase doesn't go beyond these bytes; blanks separate its words.
 PIECE_ENDS = byte_set(b".,;:!?\n\x0b\x0c\r")
 BETWEEN = PIECE_ENDS | byte_set(b" \t")
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+LOWER = bytes(range(256)).lower()
 
 LONGEST = 5
 
@@ -46,22 +46,23 @@ class SliceWords:
 
     def __init__(self, batch: pa.RecordBatch):
         texts = [t.encode("utf-8", "replace") + b"\n" for t in texts_of(batch)]
-        self.raw = LOWER[np.frombuffer(b"".join(texts), np.uint8)]
+        self.raw = b"".join(texts).translate(LOWER)
         self.split = SplitWords(self.raw, BETWEEN)
         self.text = np.searchsorted(np.cumsum(list(map(len, texts))), self.split.start, "right")
         langs = batch.column("lang").dictionary_encode()
         names = langs.dictionary.to_pylist()
         n = max(1, len(self.split.words))
-        keys, self.which, self.uses = np.unique(
-            langs.indices.to_numpy()[self.text] * np.int64(n) + self.split.which,
-            return_inverse=True, return_counts=True)
-        lang, word = np.divmod(keys, n)
+        pairs = pa.array(langs.indices.to_numpy()[self.text] * np.int64(n)
+                         + self.split.which).dictionary_encode()
+        self.which = pairs.indices.to_numpy()
+        self.uses = np.bincount(self.which, minlength=len(pairs.dictionary))
+        lang, word = np.divmod(pairs.dictionary.to_numpy(), n)
         self.words = self.split.words.take(pa.array(word))
         self.lang = langs.dictionary.take(pa.array(lang))
         seeds = [xxhash.xxh3_64_intdigest(n.encode("utf-8", "replace")) for n in names]
         self.ids = np.fromiter((xxhash.xxh3_64_intdigest(w, seeds[k]) or 1 for w, k in
                                 zip(self.words.to_pylist(), lang.tolist())),
-                               np.uint64, len(keys)).view(np.int64)
+                               np.uint64, len(word)).view(np.int64)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def frequent_words(texts: DataFrame, frequent) -> DataFrame:
         for batch in slices(batches):
             found = SliceWords(batch)
             ids = np.where(frequent.value(found.ids), found.ids, 0)[found.which]
-            piece = np.cumsum(PIECE_ENDS[found.raw])[found.split.start]
+            piece = np.cumsum(marked(found.raw, PIECE_ENDS))[found.split.start]
             last = np.diff(piece, append=-1) != 0
             linked = np.zeros(len(ids), bool)  # with the next word
             linked[:-1] = (ids[:-1] != 0) & (ids[1:] != 0) & ~last[:-1]
@@ -127,7 +128,7 @@ def count_phrases(encoded: DataFrame, length: int, rare, known) -> DataFrame:
     names = [f"w{k}" for k in range(length)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids", 8 << 20):
+        for batch in slices(batches, "ids", 2 << 20):
             ids = pc.list_flatten(batch.column("ids")).to_numpy()
             good = rare.value(ids) & (ids != 0)
             n = max(0, len(ids) - length + 1)
@@ -261,10 +262,14 @@ def find_collocations(documents: DataFrame, least_uses: int = 100, most: int = 2
         ranked = stored(spark, rank_phrases(score_phrases(grown, words, totals), words, most),
                         "ranked-phrases")
         last = ranked.where(F.col("rank") == most).select("lang", "score")
-        # Without a last score, all phrases are wanted; greatest skips nulls.
-        needed = F.expr("(cast(1000 as decimal(38, 0)) * n) div greatest(score, 1)")
+        bound = F.expr("(cast(1000 as decimal(38, 0)) * n) div greatest(score, 1)")
+        # Too few phrases: go on a good deal further, or to the end if most are missing.
+        needed = (F.when(F.col("score").isNotNull(), bound)
+                  .when(F.col("found") >= most / 2, 8 * F.col("limit"))
+                  .otherwise(F.lit((1 << 63) - 1)))
+        found = ranked.groupBy("lang").agg(F.count(F.lit(1)).alias("found"))
         wanted = (limits.join(totals, "lang").join(last, "lang", "left")
-                  .select("lang", "limit", needed.alias("needed")))
+                  .join(found, "lang", "left").select("lang", "limit", needed.alias("needed")))
         largest = words.groupBy("lang").agg(F.max("uses").alias("largest"))
         wanted = stored(spark, wanted.join(largest, "lang").select(
             "lang", "limit", F.least("needed", "largest").alias("needed")), "limits")

@@ -75,7 +75,7 @@ def find_runs(documents: DataFrame, least_periods: int = 4, least_length: int =
         for batch in slices(batches):
             # A line feed ends each text, and so the last word of each.
             texts = [t.encode("utf-8", "replace") + b"\n" for t in texts_of(batch)]
-            raw = np.frombuffer(b"".join(texts), np.uint8)
+            raw = b"".join(texts)
             split = SplitWords(raw, SPACES)
             text = np.searchsorted(np.cumsum(list(map(len, texts))), split.start, "right")
             before = np.searchsorted(text, np.arange(batch.num_rows + 1))
@@ -96,7 +96,7 @@ def find_runs(documents: DataFrame, least_periods: int = 4, least_length: int =
     return columns.mapInArrow(run, f"doc_id long, runs {RUNS}, collapsed string")
 
 
-def joined(raw: np.ndarray, split: SplitWords, keep: np.ndarray, text: np.ndarray,
+def joined(raw: bytes, split: SplitWords, keep: np.ndarray, text: np.ndarray,
            texts: int) -> pa.Array:
     """The kept words of each text, joined by single spaces."""
     last = np.zeros(len(keep), bool)
@@ -107,7 +107,7 @@ def joined(raw: np.ndarray, split: SplitWords, keep: np.ndarray, text: np.ndarra
     mark = np.zeros(len(raw) + 1, np.int8)
     mark[split.start[keep]] = 1
     mark[(split.start + size)[keep]] -= 1
-    out = raw[np.cumsum(mark[:-1], dtype=np.int8).astype(bool)]
+    out = np.frombuffer(raw, np.uint8)[np.cumsum(mark[:-1], dtype=np.int8).astype(bool)]
     out = np.where(SPACES[out], np.uint8(32), out)
     offsets = np.zeros(texts + 1, np.int32)
     np.cumsum(np.bincount(text, size, texts).astype(np.int64), out=offsets[1:])

@@ -101,6 +101,11 @@ def byte_set(members: bytes) -> np.ndarray:
     return out
 
 
+def marked(raw: bytes, members: np.ndarray) -> np.ndarray:
+    """Marks the bytes of ``raw`` that are in a set."""
+    return np.frombuffer(raw.translate(members.tobytes()), bool)
+
+
 #: The bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = byte_set(b" \t\n\x0b\x0c\r")
 
@@ -112,14 +117,15 @@ class SplitWords:
     among the distinct ones in ``words``.
     """
 
-    def __init__(self, raw: np.ndarray, between: np.ndarray):
-        gap = between[raw]
+    def __init__(self, raw: bytes, between: np.ndarray):
+        gap = marked(raw, between)
         edge = np.flatnonzero(np.diff(gap, prepend=True, append=True))
         self.start, self.end = edge[::2], edge[1::2]
         offsets = np.zeros(len(self.start) + 1, np.int32)
         np.cumsum(self.end - self.start, out=offsets[1:])
         found = pa.Array.from_buffers(
             pa.binary(), len(self.start),
-            [None, pa.py_buffer(offsets), pa.py_buffer(raw[~gap])]).dictionary_encode()
+            [None, pa.py_buffer(offsets), pa.py_buffer(np.frombuffer(raw, np.uint8)[~gap])]
+        ).dictionary_encode()
         self.which = found.indices.to_numpy()
         self.words = found.dictionary
