@@ -75,7 +75,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     shingle = np.zeros(len(word), np.uint64)
     for k in range(width):  # a missing word counts as none: short texts get one shingle
         part = np.zeros(len(word), np.uint64)
-        part[:len(word) - k] = np.where(doc[k:] == doc[:len(doc) - k], word[k:], 0)
+        left = max(0, len(word) - k)
+        part[:left] = np.where(doc[k:] == doc[:left], word[k:], 0)
         shingle = mixed(shingle + part)
     place = np.arange(len(word)) - begin[doc]
     starts = (place == 0) | (place <= count[doc] - width)

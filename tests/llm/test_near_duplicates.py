@@ -87,3 +87,17 @@ def test_pairs_just_similar_enough_share_a_band():
     found = sketches(sets.ravel(), np.arange(1, 40_001) * 90, bands * rows)
     keys = band_keys(found, bands).reshape(-1, 2, bands)
     assert (keys[:, 0] != keys[:, 1]).all(axis=1).sum() <= 3
+
+
+def test_few_words_in_all_texts():
+    for words in range(7):
+        for width in range(1, 7):
+            for cut in range(words + 1):
+                texts = [" ".join("abcdef"[:cut]), " ".join("abcdef"[cut:words])]
+                sets, ends = shingle_sets(pa.array(texts), width)
+                sizes = np.diff(ends, prepend=0).tolist()
+                assert sizes == [len(plain_set(t, width)) for t in texts]
+                # A text has the same shingles whatever stands beside it.
+                longer, more = shingle_sets(pa.array([*texts, "x y z x y z w v u"]), width)
+                assert more[:2].tolist() == ends.tolist()
+                assert longer[:len(sets)].tolist() == sets.tolist()
