@@ -23,12 +23,14 @@ from clickflow.operators.encode import (
 )
 from clickflow.operators.logs import parse_logs, quarantine_lines, repack_lines, well_formed_lines
 from clickflow.sources.sinks import (
+    replace_partitions,
     spread_over_files,
     write_one_partition,
     write_partitioned,
     write_whole_table,
 )
 from clickflow.sources.tables import (
+    encoded_schema,
     filter_date,
     filter_day,
     read_click_log,
@@ -241,6 +243,43 @@ def preprocess_pipeline(spark: SparkSession, lines_path: str, out_dir: str,
                       max_rank=max_rank, max_coverage=max_coverage, spec=spec)
 
 
+def landed_days(lines: DataFrame, since) -> list[str]:
+    """Days with a line that landed after ``since``, a timestamp or its text with a time zone."""
+    late = lines.where(F.col("landed_at") > F.lit(since).cast("timestamp"))
+    return sorted(r[0] for r in late.select("day").distinct().collect())
+
+
+def refresh_job(spark: SparkSession, lines_path: str, out_dir: str, since, kept: DataFrame,
+                max_rank: int | None = DEFAULT_MAX_RANK, files: int | None = None,
+                spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Process again every day that got a line after ``since``; leave other days alone.
+
+    All lines of such a day are read, so a file that lands late is added to the ones that
+    came before.  Its partitions are replaced in ``repacked/``, ``typed/`` and
+    ``encoded/`` under ``out_dir``, each read by the next stage, and are left empty if the
+    day has only blank lines.  A run that broke off can be repeated with the same
+    ``since``.  ``kept`` holds the kept keys ``(feature, key, frequency_rank)`` of the
+    dictionary to encode with.  Returns the encoded rows of the refreshed days.
+    """
+    out_dir = out_dir.rstrip("/")
+    lines = read_log_lines(spark, lines_path)
+    days = landed_days(lines, since)
+    dates = [str(dt.date.fromisoformat(str(spec.base_date)) + dt.timedelta(int(d))) for d in days]
+
+    repacked = repack_lines(lines.where(F.col("day").isin(days)), spec)
+    replace_partitions(repacked, f"{out_dir}/repacked", spec.day_col, days, files)
+    if not days:
+        return spark.createDataFrame([], encoded_schema(spec))
+    raw = read_click_log(spark, f"{out_dir}/repacked", spec).where(
+        F.col(spec.day_col).isin(days))
+    replace_partitions(parse_logs(raw, spec), f"{out_dir}/typed", spec.date_col, dates, files)
+    fresh = F.col(spec.date_col).isin([dt.date.fromisoformat(d) for d in dates])
+    typed = read_typed_log(spark, f"{out_dir}/typed", spec).where(fresh)
+    encoded = encode_categoricals(typed, kept, spec, bounded_sizes(kept, max_rank, spec.sparse))
+    replace_partitions(encoded, f"{out_dir}/encoded", spec.date_col, dates, files)
+    return read_encoded_log(spark, f"{out_dir}/encoded", spec).where(fresh)
+
+
 def reencode_date_job(spark: SparkSession, logs_path: str, dicts_path: str,
                       dst_path: str, date, max_rank: int | None = DEFAULT_MAX_RANK,
                       max_coverage: float | None = DEFAULT_MAX_COVERAGE,
@@ -260,5 +299,5 @@ def reparse_day_job(spark: SparkSession, src_path: str, dst_path: str, day,
 __all__ = [
     "repack_job", "quarantine_job", "parse_job", "compact_job", "write_dictionary",
     "build_dictionaries_job", "merge_dictionary_job", "kept_dictionary", "encode_job",
-    "preprocess_pipeline", "reencode_date_job", "reparse_day_job", "date_to_day_label",
+    "preprocess_pipeline", "refresh_job", "reencode_date_job", "reparse_day_job", "date_to_day_label",
 ]

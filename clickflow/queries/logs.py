@@ -12,15 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators.logs import parse_error_report as error_report_of
+from clickflow.operators.model import select_spec_row
 from clickflow.operators.reports import late_file_report as late_report_of
 from clickflow.plans.preprocess import (
     compact_job,
     parse_job,
     preprocess_pipeline,
     quarantine_job,
+    refresh_job,
     repack_job,
     reparse_day_job,
 )
+from clickflow.queries.encoding import SAVED_KEPT_SQL, stored_saved_kept
 from clickflow.queries.sql_parts import (
     RAW,
     count_sql,
@@ -32,7 +35,12 @@ from clickflow.queries.sql_parts import (
 )
 from clickflow.session import scratch_path, table_path
 from clickflow.sources.sinks import sync_partitions as sync_days
-from clickflow.sources.tables import filter_day, read_click_log, read_log_lines
+from clickflow.sources.tables import (
+    filter_day,
+    read_click_log,
+    read_log_lines,
+    read_model_spec,
+)
 
 DEFAULT_BACKFILL_DAYS = tuple(f"{d:02d}" for d in range(12, 20))
 
@@ -181,3 +189,24 @@ def preprocess_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines to repacked, typed, dictionary and encoded tables, in order."""
     return preprocess_pipeline(spark, table_path(tables_dir, "log_lines"),
                                scratch_path(spark, "pipeline"))
+
+
+REFRESHED_SINCE = "2023-01-25 00:00:00"
+
+REFRESH_LANDED_DAYS_SQL = encoded_select(parsed_select(repacked_select(f"""
+    SELECT * FROM log_lines WHERE day IN (
+        SELECT day FROM log_lines WHERE landed_at > TIMESTAMP '{REFRESHED_SINCE}')""")),
+    SAVED_KEPT_SQL)
+
+
+def refresh_landed_days(spark: SparkSession, tables_dir: str,
+                        since: str = f"{REFRESHED_SINCE} UTC",
+                        out_dir: str | None = None) -> DataFrame:
+    """Encoded rows of the days that got a file after ``since``, replaced in all three tables.
+
+    ``out_dir`` holds the repacked, typed and encoded tables; by default they are new.
+    """
+    model = select_spec_row(read_model_spec(spark, table_path(tables_dir, "model_spec")))
+    return refresh_job(spark, table_path(tables_dir, "log_lines"),
+                       out_dir or scratch_path(spark, "refreshed"), since,
+                       stored_saved_kept(spark, tables_dir), model["max_rank"])

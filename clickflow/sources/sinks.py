@@ -7,7 +7,9 @@ rerun of one day or one feature never deletes the rest of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,6 +50,26 @@ def write_one_partition(df: DataFrame, path: str, partition_col: str, value: str
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: Sequence[str],
+                       files: int | None = None) -> None:
+    """Replace the listed partitions with the rows of ``df`` that belong to them.
+
+    A listed partition that has no rows any more ends up empty; others are not touched.
+    Which ones have rows is counted while they are written, not in another pass.
+    """
+    if not values:
+        return
+    own = F.col(partition_col).cast("string")
+    written = Observation()
+    rows = df.where(own.isin(list(values))).observe(
+        written, *[F.count(F.when(own == v, 1)).alias(v) for v in values])
+    write_partitioned(rows, path, partition_col, files=files)
+    gone = {v for v in values if not written.get[v]}
+    for value in gone.intersection(existing_partition_values(df.sparkSession, path,
+                                                             partition_col)):
+        write_one_partition(df.limit(0), path, partition_col, value)
+
+
 def write_whole_table(df: DataFrame, path: str, partition_col: str,
                       files: int | None = None) -> None:
     """Replace a partitioned table, partitions that ``df`` has no rows for included."""

@@ -89,14 +89,19 @@ def read_typed_log(spark: SparkSession, path: str,
     return _read(spark, spec.typed_schema(), path)
 
 
-def read_encoded_log(spark: SparkSession, path: str,
-                     spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Encoded log: ``date``, label, int counts and int category indices."""
+def encoded_schema(spec: FeatureSpec = DEFAULT_SPEC) -> T.StructType:
+    """``date``, label, int counts and int category indices."""
     fields = [T.StructField(spec.date_col, T.DateType()),
               T.StructField(spec.label, T.IntegerType())]
     fields += [T.StructField(c, T.IntegerType()) for c in spec.dense]
     fields += [T.StructField(c, T.IntegerType()) for c in spec.index_columns]
-    return _read(spark, T.StructType(fields), path)
+    return T.StructType(fields)
+
+
+def read_encoded_log(spark: SparkSession, path: str,
+                     spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Encoded log, as :func:`encoded_schema` describes it."""
+    return _read(spark, encoded_schema(spec), path)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:

@@ -61,6 +61,7 @@ SAVED_CASES = [
     (dictionaries.merge_feature_dictionary, dictionaries.MERGE_FEATURE_DICTIONARY_SQL),
     (encoding.encode_with_saved_dictionary, encoding.ENCODE_WITH_SAVED_DICTIONARY_SQL),
     (encoding.unknown_rate_by_date, encoding.UNKNOWN_RATE_BY_DATE_SQL),
+    (logs.refresh_landed_days, logs.REFRESH_LANDED_DAYS_SQL),
 ]
 
 
