@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from clickflow.queries import dictionaries, encoding, logs, model, reports
+from clickflow.queries import dictionaries, encoding, logs, model, reports, upkeep
 from tests.helpers import assert_same_as_sql, duck
 
 CASES = [
@@ -61,6 +61,7 @@ SAVED_CASES = [
     (dictionaries.merge_feature_dictionary, dictionaries.MERGE_FEATURE_DICTIONARY_SQL),
     (encoding.encode_with_saved_dictionary, encoding.ENCODE_WITH_SAVED_DICTIONARY_SQL),
     (encoding.unknown_rate_by_date, encoding.UNKNOWN_RATE_BY_DATE_SQL),
+    (upkeep.move_model_to_new_dictionary, upkeep.MOVE_MODEL_TO_NEW_DICTIONARY_SQL),
     (logs.refresh_landed_days, logs.REFRESH_LANDED_DAYS_SQL),
 ]
 
