@@ -51,12 +51,16 @@ def dense_tower(dense: np.ndarray, dense_layers: Layers) -> np.ndarray:
     return _tower(dense, dense_layers, relu_last=True)[0]
 
 
+def final_tower(z: np.ndarray, final_layers: Layers) -> np.ndarray:
+    """Logits of interaction features."""
+    return _tower(z, final_layers, relu_last=False)[0][:, 0]
+
+
 def forward(dense: np.ndarray, embedded: np.ndarray, dense_layers: Layers,
             final_layers: Layers) -> np.ndarray:
     """Logits of a batch: ``dense`` is [B, 13], ``embedded`` is [B, F, D]."""
     v0 = dense_tower(dense, dense_layers)
-    z, _ = interactions(v0, embedded)
-    return _tower(z, final_layers, relu_last=False)[0][:, 0]
+    return final_tower(interactions(v0, embedded)[0], final_layers)
 
 
 def log_loss(logit: np.ndarray, label: np.ndarray) -> np.ndarray:

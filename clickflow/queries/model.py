@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import evaluation, model
+from clickflow.operators.ablation import feature_ablation as ablate
 from clickflow.functions.model_math import dense_vector
 from clickflow.operators.logs import parse_logs
 from clickflow.queries.encoding import ENCODE_WITH_SAVED_DICTIONARY_SQL, encode_saved
@@ -112,6 +113,14 @@ def evaluate_log_loss(spark: SparkSession, tables_dir: str,
     return evaluation.evaluate_log_loss(score(spark, tables_dir, model_id=model_id))
 
 
+def feature_ablation(spark: SparkSession, tables_dir: str,
+                     model_id: int | None = None) -> DataFrame:
+    """The saved model's log loss with each of the 39 features missing, and with none."""
+    _, vectors = load_saved(spark, tables_dir, model_id)
+    rows, ckpt = model_inputs(spark, tables_dir, model_id=model_id)
+    return ablate(rows, vectors, ckpt, list(DEFAULT_SPEC.dense))
+
+
 def auc_by_date(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
     """Area under the ROC curve of the saved model per date."""
     return evaluation.auc_by_date(score(spark, tables_dir, model_id=model_id))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +51,35 @@ def test_a_missing_vector_fails_the_move(spark):
     assert all(r.vector == [r.old_idx] for r in moved)
     with pytest.raises(Exception, match="no vector for a at 3"):
         move_vectors(moves, spark.createDataFrame(vectors[:3] + vectors[4:], schema)).collect()
+
+
+def first_dates(spark, tables_dir, out_dir, n):
+    """The same tables with only the first dates of the typed log."""
+    os.makedirs(out_dir)
+    for name in os.listdir(tables_dir):
+        if name != "typed_log.parquet":
+            os.symlink(f"{tables_dir}/{name}", f"{out_dir}/{name}")
+    typed = spark.read.parquet(f"{tables_dir}/typed_log.parquet")
+    typed.where(f"date < '2023-01-{n + 1:02d}'").write.parquet(f"{out_dir}/typed_log.parquet")
+    return out_dir
+
+
+def test_daily_updates_test_before_they_train(spark, small_tables, out_dir):
+    few, more = (first_dates(spark, small_tables, f"{out_dir}/{n}", n) for n in (2, 3))
+    got = [sorted(map(tuple, upkeep.update_model_daily(spark, d, out_dir=f"{d}/new").collect()))
+           for d in (few, more)]
+    assert len(got[1]) == 3
+    for a, b in zip(*got):  # later dates change no earlier row
+        assert a[:2] == b[:2] and a[2] == pytest.approx(b[2], rel=1e-6)
+    saved = {r.date: r for r in model.evaluate_log_loss(spark, more).collect()}
+    date, rows, loss = got[1][0]
+    assert rows == saved[date].rows and loss == pytest.approx(saved[date].mean_loss, rel=1e-9)
+    assert got[1][2][2] != pytest.approx(saved[got[1][2][0]].mean_loss, rel=1e-6)
+
+    old, new = (model.load_saved(spark, d)[0] for d in (more, f"{more}/new"))
+    assert new.run_id == old.run_id and new.step == old.step + 6
+    logged = spark.read.parquet(f"{more}/new/loss_history.parquet").where(
+        (F.col("run_id") == new.run_id) & (F.col("step") > old.step))
+    assert 3 <= logged.count() <= 6
+    typed = read_typed_log(spark, f"{more}/typed_log.parquet")
+    assert model.score(spark, f"{more}/new", typed).count() == typed.count()
