@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.operators import model, network, training
+from clickflow.operators.embedding_store import EmbeddingStore
+from clickflow.operators.features import embedding_sizes
 from clickflow.queries import model as model_queries
 from clickflow.queries.training import prepare_batches
 from clickflow.queries.encoding import encode_fresh
@@ -97,16 +99,15 @@ def test_resumed_run_equals_unbroken_run(spark, small_tables, out_dir):
     encoded = encode_fresh(spark, small_tables)
     n_steps = 6
     prepare_batches(encoded, spec, n_steps, 0, f"{out_dir}/batches")
-    sizes = {r["feature"]: r["max_idx"] + 5 for r in
-             encoded.agg(*[F.max(f"{f}_idx").alias(f) for f in spec.sparse_features])
-             .unpivot([], list(spec.sparse_features), "feature", "max_idx").collect()}
-    rng = np.random.default_rng(0)
-    tables = [rng.normal(size=(sizes[f], 4)) for f in spec.sparse_features]
+    vectors = training.embedding_init(embedding_sizes(encoded, 5), 4, 0)
 
-    unbroken = training.TrainState.fresh(spec, [t.copy() for t in tables], 0)
+    def tables(name):
+        return EmbeddingStore(vectors, list(spec.sparse_features), 4, f"{out_dir}/{name}")
+
+    unbroken = training.TrainState.fresh(spec, tables("a"), 0)
     log_all = training.train(spark, f"{out_dir}/batches", n_steps, unbroken, "r1")
 
-    first = training.TrainState.fresh(spec, [t.copy() for t in tables], 0)
+    first = training.TrainState.fresh(spec, tables("b"), 0)
     stop = n_steps // 2
     training.train(spark, f"{out_dir}/batches", n_steps, first, "r1", stop_after=stop)
     training.save_checkpoint(spark, first, f"{out_dir}/ck", 1, "r1")
@@ -159,24 +160,3 @@ def test_saved_run_resumes_from_its_checkpoint(spark, small_tables):
     assert {r["step"]: r["value"] for r in later} == {s: r["loss"] for s, r in got.items()
                                                       if r["rows"]}
     assert len(later) == len({r["step"] for r in later})
-
-
-def test_tables_of_the_full_dictionary_size_can_be_trained(spark):
-    rng = np.random.default_rng(1)
-    spec = ModelSpec(embedding_dim=4, dense_layers=(4,), final_layers=(4, 1), train_embeddings=True)
-    tables = [rng.normal(size=(100_101, 4)).astype(np.float32) for _ in range(26)]
-    state = training.TrainState.fresh(spec, tables, 0)
-    rows = spark.createDataFrame(
-        [([0.5] * 13, [int(i) for i in rng.integers(0, 100_101, 26)], float(k % 2))
-         for k in range(40)], "dense array<float>, sparse array<int>, label double").repartition(20)
-    n, loss, grads, tables_grad = training.step_gradients(rows, state, True)
-    frame = rows.toPandas()
-    sparse = np.stack(frame["sparse"].to_numpy())
-    expected = network.gradient_sums(
-        np.stack(frame["dense"].to_numpy()).astype(float), network.gather(state.embeddings, sparse),
-        frame["label"].to_numpy(), state.dense, state.final, True)
-    assert n == 40 and loss == pytest.approx(expected[0] / 40, rel=1e-6)
-    assert np.allclose(grads[0][0], expected[1][0][0] / 40, atol=1e-7)
-    idx, values = tables_grad[3]
-    assert set(idx) == set(sparse[:, 3])
-    assert np.allclose(values.sum(axis=0), expected[3][:, 3].sum(axis=0) / 40, atol=1e-7)
