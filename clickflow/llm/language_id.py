@@ -10,7 +10,6 @@ holds wherever it stands and is worked out once.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,8 +26,6 @@ from clickflow.session import ship_package
 UNKNOWN = "und"
 COUNT = np.dtype("<u4")
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
     """Transitions of the smallest automaton that accepts every part of ``text``; start at 0."""
@@ -105,7 +102,7 @@ class LanguageParser:
 
     def predict(self, text: str, bits: np.ndarray) -> tuple[str, float]:
         """The cheapest language and how clear it is, from 0 (a tie) to 1."""
-        if not _LETTER.search(text):
+        if not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         if len(bits) == 1:
             return self.languages[0], 1.0

@@ -57,13 +57,16 @@ def piece_starts(raw: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts to ids; the strings of special tokens are ordinary text."""
+    """Encodes texts to ids as the tokenizer's own plain call does.
+
+    The string of an added token, such as an end mark, gives that token's id.
+    """
 
     def __init__(self, content: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(content)
-        self._tokenizer.encode_special_tokens = True
         spec = json.loads(content)
+        self._added = [t["content"].encode() for t in spec.get("added_tokens") or []]
         before = spec.get("pre_tokenizer") or {}
         self._by_part = (spec["model"]["type"] == "BPE" and not spec.get("normalizer")
                          and not spec.get("truncation") and not spec.get("padding")
@@ -84,6 +87,11 @@ class TextEncoder:
         if self._by_part and total:
             data = b"".join(raws)
             starts = piece_starts(np.frombuffer(data, np.uint8))
+            for token in self._added:  # must stay whole
+                at = data.find(token)
+                while at >= 0:
+                    starts[at + 1:at + len(token)] = False
+                    at = data.find(token, at + 1)
             starts[text_ends[text_ends < total]] = starts[0] = True
             offsets = np.append(np.flatnonzero(starts), total)
             parts = pa.Array.from_buffers(

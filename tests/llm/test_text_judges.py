@@ -41,9 +41,10 @@ def test_languages_of_held_out_texts(spark):
     samples = learn_languages(labelled)
     texts = spark.createDataFrame(
         [(i, t, None, s) for i, t, _, s in rows[60:]] + [(910, None, "aa", 1), (911, "", "aa", 1),
-                                                         (912, "12 !", "aa", 1)], labelled.schema)
+                                                         (912, "12 !", "aa", 1),
+                                                         (913, "½ ² Ⅷ _", "aa", 1)], labelled.schema)
     got = {r.doc_id: r.lang_pred for r in identify_languages(texts, samples).collect()}
-    assert got == {i: k for i, _, k, _ in rows[60:]} | dict.fromkeys((910, 911, 912), "und")
+    assert got == {i: k for i, _, k, _ in rows[60:]} | dict.fromkeys(range(910, 914), "und")
     kept = {r.doc_id: r.lang for r in keep_identified(texts, samples).collect()}
     assert kept == {i: k for i, _, k, _ in rows[60:]}
     assert {r.lang_pred for r in identify_languages(texts, ()).collect()} == {"und"}

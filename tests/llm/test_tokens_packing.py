@@ -18,7 +18,6 @@ PARTS = ["the", "don't", "we'll", " ", "  ", "\n", "\t ", ",", "'s", "É", "²3"
 
 
 TOKENIZER = Tokenizer.from_str(tokenizer_json())
-TOKENIZER.encode_special_tokens = True
 
 
 def plain(texts):
