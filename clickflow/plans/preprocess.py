@@ -23,6 +23,7 @@ from clickflow.operators.encode import (
 )
 from clickflow.operators.logs import parse_logs, quarantine_lines, repack_lines, well_formed_lines
 from clickflow.sources.sinks import (
+    existing_partition_values,
     replace_partitions,
     spread_over_files,
     write_one_partition,
@@ -179,17 +180,21 @@ def build_dictionaries_job(spark: SparkSession, src_path: str, dst_path: str,
 def merge_dictionary_job(spark: SparkSession, saved_path: str, typed_path: str,
                          dst_path: str, features: Sequence[str] = ("f14",),
                          spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Replace chosen features of a saved dictionary with fresh builds.
+    """Replace chosen features of a dictionary store with fresh builds.
 
-    Other features keep their saved rows, exact repeats once; a kept feature
-    with two different rows for one key fails the job.  The merged store is
-    written to ``dst_path`` by feature.
+    ``dst_path`` is partitioned by feature.  Features it lacks are first taken from the
+    saved dictionary, exact repeats once; a kept feature with two different rows for one
+    key fails the job.  Those it has already, apart from the chosen ones, are not touched.
     """
-    saved = read_dictionary(spark, saved_path).where(~F.col("feature").isin(list(features)))
-    kept = dicts.trusted_dictionary(saved)
-    typed = read_typed_log(spark, typed_path, spec)
-    fresh = dicts.build_dictionaries(typed, spec, features)
-    write_dictionary(kept.unionByName(fresh), dst_path)
+    features = list(features)
+    stored = existing_partition_values(spark, dst_path, "feature")
+    saved = read_dictionary(spark, saved_path)
+    kept = dicts.trusted_dictionary(saved.where(~F.col("feature").isin(features)))
+    if stored:
+        kept = kept.where(~F.col("feature").isin(stored))
+    write_dictionary(kept, dst_path)
+    fresh = dicts.build_dictionaries(read_typed_log(spark, typed_path, spec), spec, features)
+    replace_partitions(fresh, dst_path, "feature", features, sort_cols=["frequency_rank"])
     return read_dictionary(spark, dst_path)
 
 

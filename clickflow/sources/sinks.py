@@ -51,7 +51,7 @@ def write_one_partition(df: DataFrame, path: str, partition_col: str, value: str
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, values: Sequence[str],
-                       files: int | None = None) -> None:
+                       files: int | None = None, sort_cols: list[str] | None = None) -> None:
     """Replace the listed partitions with the rows of ``df`` that belong to them.
 
     A listed partition that has no rows any more ends up empty; others are not touched.
@@ -63,7 +63,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, values: Seq
     written = Observation()
     rows = df.where(own.isin(list(values))).observe(
         written, *[F.count(F.when(own == v, 1)).alias(v) for v in values])
-    write_partitioned(rows, path, partition_col, files=files)
+    write_partitioned(rows, path, partition_col, files=files, sort_cols=sort_cols)
     gone = {v for v in values if not written.get[v]}
     for value in gone.intersection(existing_partition_values(df.sparkSession, path,
                                                              partition_col)):

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from clickflow.plans.preprocess import refresh_job
+from clickflow.plans.preprocess import merge_dictionary_job, refresh_job
 from clickflow.queries.encoding import stored_saved_kept
 from clickflow.sources.tables import read_click_log, read_encoded_log, read_typed_log
 
@@ -62,3 +62,19 @@ def test_only_landed_days_change(spark, small_tables, out_dir):
     assert rows(spark, f"{out_dir}/t") == after
     assert refresh_job(spark, now, f"{out_dir}/t", "2030-01-01 00:00:00 UTC", kept).count() == 0
     assert rows(spark, f"{out_dir}/t") == after
+
+
+def test_merged_features_leave_other_files_alone(spark, small_tables, out_dir):
+    saved, typed = (f"{small_tables}/{t}.parquet" for t in ("feature_dictionary", "typed_log"))
+
+    def stored():
+        return {d: set(os.listdir(f"{out_dir}/d/{d}")) for d in os.listdir(f"{out_dir}/d")
+                if "=" in d}
+
+    first = merge_dictionary_job(spark, saved, typed, f"{out_dir}/d", ["f14"])
+    rows, before = sorted(map(str, first.collect())), stored()
+    again = merge_dictionary_job(spark, saved, typed, f"{out_dir}/d", ["f14", "f20"])
+    after = stored()
+    assert {d for d in after if after[d] != before[d]} == {"feature=f14", "feature=f20"}
+    others = [r for r in map(str, again.collect()) if "'f20'" not in r]
+    assert sorted(others) == [r for r in rows if "'f20'" not in r]
