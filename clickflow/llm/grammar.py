@@ -3,7 +3,8 @@
 Re-Pair replaces the most frequent pair of neighbouring symbols by a new symbol,
 again and again.  Here each round replaces every pair that is more frequent than
 the pairs it overlaps, so a few rounds over arrays do the work of thousands of
-single replacements.  A rule's symbol is ``first_rule`` plus its number, and its
+single replacements, and later rounds look only at places where a frequent pair
+can still be.  A rule's symbol is ``first_rule`` plus its number, and its
 expansion length is kept, so a position in the original sequence is found
 without expanding what lies before it.
 """
@@ -13,10 +14,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 SYMBOL = np.dtype("<u4")
 
-_SLOT_BITS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,85 +66,94 @@ class Grammar:
         return self.expand(self.symbols[first:last + 1])[start - before:stop - before]
 
 
-def _peaks(counts: np.ndarray) -> np.ndarray:
-    """Places whose count tops its neighbours'; of a level stretch every second place."""
-    edge = np.flatnonzero(np.diff(counts)) + 1
-    begin = np.concatenate([[0], edge])
-    size = np.diff(np.concatenate([begin, [len(counts)]]))
-    level = counts[begin]
-    top = np.ones(len(begin), bool)
-    top[1:] &= level[1:] > level[:-1]
-    top[:-1] &= level[:-1] > level[1:]
-    begin, size = begin[top], (size[top] + 1) // 2
-    if size.max(initial=1) == 1:
-        return begin
-    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return np.repeat(begin, size) + 2 * inside
-
-
-def _ranks(pairs: np.ndarray, least_uses: int) -> np.ndarray:
-    """For each place the rank of its pair by uses that don't overlap; 0 if it has too few."""
-    _, which = np.unique(pairs, return_inverse=True)
-    place = np.arange(len(which))
-    begins = np.concatenate([[True], which[1:] != which[:-1]])
-    offset = place - np.maximum.accumulate(np.where(begins, place, 0))
-    uses = np.bincount(which[offset % 2 == 0])
-    rank = np.empty(len(uses), np.int64)
-    rank[np.argsort(uses, kind="stable")] = np.arange(1, len(uses) + 1)
-    rank[uses < least_uses] = 0
-    return rank[which]
-
-
-def compress(ids: np.ndarray, least_uses: int = 4, least_gain: float = 0) -> Grammar:
+def _numbered(pairs: np.ndarray, least_uses: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number for the pair at each place, and the pair of each number.
+
+    A pair's number is its hash slot.  Other pairs of the same slot get numbers
+    beyond the slots, unless the whole slot has fewer than ``least_uses`` places.
+    """
+    bits = min(20, len(pairs).bit_length() + 1)
+    which = (pairs * _MIX >> np.uint64(64 - bits)).astype(np.int64)
+    known = np.zeros(1 << bits, np.uint64)
+    known[which] = pairs
+    other = np.flatnonzero(known[which] != pairs)
+    if len(other):
+        other = other[np.bincount(which)[which[other]] >= least_uses]
+        more = pa.array(pairs[other]).dictionary_encode()
+        which[other] = len(known) + more.indices.to_numpy()
+        known = np.concatenate([known, more.dictionary.to_numpy()])
+    return which, known
+
+
+def _even_places(repeats: np.ndarray) -> np.ndarray:
+    """Marks every second place of each stretch; ``repeats`` marks places that go on with one."""
+    even = np.ones(len(repeats), bool)
+    inside = np.flatnonzero(repeats)
+    step = np.arange(len(inside))
+    begins = np.diff(inside, prepend=-1) > 1
+    even[inside[(step - np.maximum.accumulate(np.where(begins, step, 0))) % 2 == 0]] = False
+    return even
+
+
+def _ranks(known: np.ndarray, uses: np.ndarray, least_uses: int) -> np.ndarray:
+    """A rank of its own for each pair with enough uses, more uses first in rank; 0 for others.
+
+    Pairs with equal uses are ranked by hash.  In text order, a long passage that
+    occurs several times would get only one of its pairs replaced in each round.
+    """
+    rank = np.zeros(len(known), np.int32)
+    enough = np.flatnonzero(uses >= least_uses)
+    rank[enough[np.lexsort((known[enough] * _MIX, uses[enough]))]] = \
+        np.arange(1, len(enough) + 1, dtype=np.int32)
+    return rank
+
+
+def compress(ids: np.ndarray, least_uses: int = 4) -> Grammar:
     """The grammar of an id sequence.
 
-    A pair gets a rule if a round uses it at least ``least_uses`` times; the
-    rounds end when no pair is left that can be used so often, or when one
-    shortens the sequence by less than ``least_gain``.  Pairs are counted by
-    hash slots first, and exactly once these show no more.
+    A pair gets a rule if a round uses it at least ``least_uses`` times, and the
+    rounds end when no pair is left that can be used so often.  A pair that is
+    too rare stays so, and new pairs arise only beside a replaced one.  So a
+    round looks only at the places ``live``: those of pairs frequent in the
+    last round, and those beside its replacements.
     """
     symbols = ids.astype(SYMBOL)
+    n = len(symbols)
     first = int(symbols.max(initial=0)) + 1
     left, right = [np.empty(0, SYMBOL)], [np.empty(0, SYMBOL)]
-    lengths = np.empty(0, np.int64)
-    exact = False
-    while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slots = (pairs * _MIX >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-        counts = _ranks(pairs, least_uses) if exact else \
-            np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)[slots]
-        at = _peaks(counts)
-        at = at[counts[at] >= (1 if exact else least_uses)]
-        wanted, uses = np.unique(pairs[at], return_counts=True)
-        wanted = wanted[uses >= least_uses]
-        # Pairs that share a slot wait for another round, but for one of them.
-        owner = np.full(1 << _SLOT_BITS, -1, np.int64)
-        own = (wanted * _MIX >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-        owner[own] = np.arange(len(wanted))
-        wanted = wanted[owner[own] == np.arange(len(wanted))]
-        if not len(wanted):
-            if exact:
-                break
-            exact = True
-            continue
-        owner[:] = -1
-        owner[(wanted * _MIX >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)] = \
-            np.arange(len(wanted))
-        rule = owner[slots[at]]
-        hit = rule >= 0
-        at, rule = at[hit], rule[hit]
-        hit = wanted[rule] == pairs[at]
-        at, rule = at[hit], rule[hit]
-        a, b = (wanted >> np.uint64(32)).astype(SYMBOL), wanted.astype(SYMBOL)
-        size = np.concatenate([np.ones(first, np.int64), lengths])
+    lengths = np.ones(first, np.int64)
+    # Replaced symbols stay where they are; each other one knows its neighbours' places.
+    after = np.arange(1, n + 1, dtype=np.int32)
+    before = np.arange(-1, n, dtype=np.int32)
+    gone = np.zeros(n, bool)
+    live = np.arange(n - 1, dtype=np.int32)
+    while len(live):
+        pairs = symbols[live].astype(np.uint64) << np.uint64(32) | symbols[after[live]]
+        which, known = _numbered(pairs, least_uses)
+        joined = after[live[:-1]] == live[1:]
+        even = _even_places(np.concatenate([[False], joined & (which[1:] == which[:-1])]))
+        uses = np.bincount(which[even], minlength=len(known))
+        rank = _ranks(known, uses, least_uses)[which]
+        # A pair is replaced where it outranks the pairs that it overlaps.
+        best = even & (rank > 0)
+        best[1:] &= ~joined | (rank[1:] >= rank[:-1])
+        best[:-1] &= ~joined | (rank[:-1] >= rank[1:])
+        chosen = np.bincount(which[best], minlength=len(known)) >= least_uses
+        if not chosen.any():
+            break
+        best &= chosen[which]
+        at, rule = live[best], (np.cumsum(chosen) - 1)[which[best]]
+        a, b = (known[chosen] >> np.uint64(32)).astype(SYMBOL), known[chosen].astype(SYMBOL)
         left.append(a)
         right.append(b)
-        before = len(symbols)
-        symbols[at] = first + len(lengths) + rule
-        lengths = np.concatenate([lengths, size[a] + size[b]])
-        stay = np.ones(before, bool)
-        stay[at + 1] = False
-        symbols = symbols[stay]
-        if before - len(symbols) < least_gain * before:
-            break
-    return Grammar(first, symbols, np.concatenate(left), np.concatenate(right), lengths)
+        second = after[at]
+        symbols[at] = len(lengths) + rule
+        lengths = np.concatenate([lengths, lengths[a] + lengths[b]])
+        gone[second] = True
+        after[at] = after[second]
+        before[after[at]] = at
+        beside = before[at]
+        live = np.sort(np.concatenate([live[(rank > 0) & ~best], at, beside[beside >= 0]]))
+        live = live[~gone[live] & (after[live] < n) & (np.diff(live, prepend=-1) > 0)]
+    return Grammar(first, symbols[~gone], np.concatenate(left), np.concatenate(right),
+                   lengths[first:])

@@ -18,7 +18,7 @@ from clickflow.llm.tokens import tokenizer_json
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=80), st.integers(0, 80), st.integers(0, 80))
 def test_any_range_decodes(ids, start, stop):
-    grammar = compress(np.array(ids, np.uint32), least_uses=2, least_gain=0)
+    grammar = compress(np.array(ids, np.uint32), least_uses=2)
     assert grammar.decode().tolist() == ids
     assert grammar.decode(start, stop).tolist() == ids[start:stop]
 
