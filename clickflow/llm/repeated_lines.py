@@ -2,11 +2,17 @@
 
 Every shared run of at least ``least_words`` words is made of short windows: the
 shortest runs of enough words that begin at one of its lines, or end at one.
-Each window is known by the hash of all its lines, so it meets the first place
-that has the same lines in the same order, however often one of them stands
+Winnowing selects the line with the smallest hash in each window as a
+fingerprint.  Equal windows select the same line, so both places of a shared run
+are sure to have a fingerprint in common, and a line that is selected in only
+one place of the corpus, as most are, can't be part of one.
+
+Fingerprints that stand in several places are joined, and each match is extended
+to both sides over the windows around it: a window matches the first place that
+has the same lines in the same order, however often one of them stands
 elsewhere.  The lines of all windows that have an earlier place are deleted.
 
-A window is a hash and its place, so no document's lines are sent to another
+Only hashes and places are compared, so no document's lines are sent to another
 document, and a window that a third of all documents share meets one first
 occurrence instead of all the others.
 """
@@ -26,7 +32,8 @@ from clickflow.llm.frames import free_name
 from clickflow.llm.words import release_held, slices, texts_of
 from clickflow.session import scratch_path, ship_package
 
-WINDOW_SCHEMA = "doc_id long, row_key long, begin int, end int, mark long"
+PRINT_SCHEMA = ("doc_id long, row_key long, print long, place int, "
+                "windows array<struct<begin: int, end: int, mark: long>>")
 
 
 def lines_of(text: str) -> tuple[list[int], list[int]]:
@@ -63,36 +70,69 @@ def windows(words: list[int], least_words: int) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def line_windows(documents: DataFrame, least_words: int) -> DataFrame:
-    """The windows of every document; ``mark`` is the hash of a window's lines.
+def winnowed(hashes: list[int], found: list[tuple[int, int]]) -> dict[int, list[int]]:
+    """The windows that select each line, by number; a window selects its last smallest hash."""
+    chosen: dict[int, list[int]] = {}
+    place = -1
+    for k, (begin, end) in enumerate(found):
+        if not (k and begin <= place < end <= last):
+            place = min(range(begin, end), key=lambda i: (hashes[i], -i))
+        last = end
+        chosen.setdefault(place, []).append(k)
+    return chosen
 
-    ``begin`` and ``end`` count lines that have words; ``end`` is the line after the last.
+
+def fingerprints(documents: DataFrame, least_words: int) -> DataFrame:
+    """Each document's fingerprints with the windows that select them.
+
+    ``print`` is the hash of the line at ``place``, and ``mark`` that of all lines
+    of a window.  ``place``, ``begin`` and ``end`` count lines that have words;
+    ``end`` is the line after the last.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_held()
         digest = xxhash.xxh3_64_intdigest
         for batch in slices(batches):
-            rows, begins, ends, marks = [], [], [], []
+            rows, prints, places, sizes = [], [], [], [0]
+            begins, ends, marks = [], [], []
             for row, text in enumerate(texts_of(batch)):
                 where, words = lines_of(text)
                 if sum(words) < least_words:
                     continue
                 lines = text.split("\n")
-                hashes = b"".join(xxhash.xxh3_64_digest(lines[i].strip()) for i in where)
-                for begin, end in windows(words, least_words):
+                raw = b"".join(xxhash.xxh3_64_digest(lines[i].strip()) for i in where)
+                hashes = np.frombuffer(raw, ">i8").tolist()
+                found = windows(words, least_words)
+                for place, own in winnowed(hashes, found).items():
                     rows.append(row)
-                    begins.append(begin)
-                    ends.append(end)
-                    marks.append(digest(hashes[8 * begin:8 * end]) - (1 << 63))
+                    prints.append(hashes[place])
+                    places.append(place)
+                    sizes.append(len(own))
+                    for begin, end in map(found.__getitem__, own):
+                        begins.append(begin)
+                        ends.append(end)
+                        marks.append(digest(raw[8 * begin:8 * end]) - (1 << 63))
             own = pa.array(rows, pa.int64())
+            around = pa.StructArray.from_arrays(
+                [pa.array(begins, pa.int32()), pa.array(ends, pa.int32()),
+                 pa.array(marks, pa.int64())], ["begin", "end", "mark"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(own), batch.column("row_key").take(own),
-                 pa.array(begins, pa.int32()), pa.array(ends, pa.int32()),
-                 pa.array(marks, pa.int64())],
-                ["doc_id", "row_key", "begin", "end", "mark"])
+                 pa.array(prints, pa.int64()), pa.array(places, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), around)],
+                ["doc_id", "row_key", "print", "place", "windows"])
+
+    return documents.mapInArrow(run, PRINT_SCHEMA)
 
-    return documents.mapInArrow(run, WINDOW_SCHEMA)
+
+def matching_windows(prints: DataFrame) -> DataFrame:
+    """The windows around all fingerprints that stand in several places."""
+    place = F.struct("row_key", "place")
+    several = (prints.groupBy("print").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+               .where("low < high").select("print"))
+    return (prints.join(several, "print", "left_semi")
+            .select("doc_id", "row_key", F.inline("windows")))
 
 
 def first_places(found: DataFrame) -> DataFrame:
@@ -134,11 +174,14 @@ def delete_repeated_lines(documents: DataFrame, least_words: int = 50,
     ship_package(spark)
     key, ranges = free_name(documents, "row_key"), free_name(documents, "ranges")
     keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
-    path = scratch_path(spark, "line-windows")
-    line_windows(keyed.select(F.col("doc_id").cast("long").alias("doc_id"),
+    path = scratch_path(spark, "line-prints")
+    fingerprints(keyed.select(F.col("doc_id").cast("long").alias("doc_id"),
                               F.col("text").cast("string").alias("text"),
                               F.col(key).alias("row_key")), least_words).write.parquet(path)
-    stored = spark.read.schema(WINDOW_SCHEMA).parquet(path)
+    found = matching_windows(spark.read.schema(PRINT_SCHEMA).parquet(path))
+    path = scratch_path(spark, "line-windows")
+    found.write.parquet(path)
+    stored = spark.read.schema(found.schema).parquet(path)
     # Stored, so that the join below shuffles both sides itself and can split a frequent mark.
     first_path = scratch_path(spark, "first-windows")
     first_places(stored).write.parquet(first_path)

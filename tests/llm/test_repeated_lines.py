@@ -7,7 +7,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickflow.llm.repeated_lines import delete_repeated_lines, windows
+from clickflow.llm.repeated_lines import delete_repeated_lines, windows, winnowed
 
 
 @settings(max_examples=300, deadline=None)
@@ -21,6 +21,19 @@ def test_windows_within_a_run_of_enough_words_hold_all_its_lines(words, least, d
     assert held == (set(range(first, last)) if sum(words[first:last]) >= least else set())
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(0, 4), max_size=25), st.integers(1, 9))
+def test_equal_windows_select_the_same_line(hashes, least):
+    found = windows([h + 1 for h in hashes], least)
+    chosen = winnowed(hashes, found)
+    assert sorted(k for own in chosen.values() for k in own) == list(range(len(found)))
+    selected = {}
+    for place, own in chosen.items():
+        for begin, end in map(found.__getitem__, own):
+            assert hashes[place] == min(hashes[begin:end])
+            assert selected.setdefault(tuple(hashes[begin:end]), place - begin) == place - begin
+
+
 def plain(docs, least):
     """Lines deleted of each document: in a repeated stretch of enough words, by brute force."""
     out, seen = {}, {}
