@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.words import held, slices, texts_of
-from clickflow.session import ship_package
+from clickflow.session import scratch_path, ship_package
 
 #: Bytes of text compressed at a time.
 BLOCK = 2048
@@ -94,19 +94,45 @@ def bounded_sample(rows: DataFrame, group: str, most: int, chars: int) -> list:
                   .distinct().drop("key").collect())
 
 
-def learn_quality(labelled: DataFrame, rows_per_label: int = 1500, chars: int = 20_000,
-                  dictionary_bytes: int = 110 * 1024) -> QualityModel:
-    """Learn from ``(text, quality)`` rows with quality 1 for good and 0 for bad.
+def labelled_sample(documents: DataFrame, labels: DataFrame, most: int,
+                    chars: int) -> tuple[list, dict[int, int]]:
+    """About ``most`` distinct texts of each label, as ``bounded_sample`` draws, and row counts.
 
-    A sample of about ``rows_per_label`` texts a label, at most ``chars``
-    characters of each, is gathered: half of it trains the dictionaries, the
-    other half the calibration.  Rows with a null are ignored.  Without both
-    labels, or with too little text for a dictionary, every text scores the
-    share of good rows.
+    Labels meet only hashes of the texts.  The few texts drawn are then picked
+    out of the documents by id, so no text is sent anywhere else.
     """
-    rows = labelled.select("text", F.col("quality").cast("int").alias("quality")).dropna()
-    sample = bounded_sample(rows, "quality", rows_per_label, chars)
-    counts = {r[0]: r[1] for r in rows.groupBy("quality").count().collect()}
+    keys = documents.select("doc_id", F.xxhash64("text").alias("key")).where("text is not null")
+    path = scratch_path(documents.sparkSession, "labelled-texts")
+    (keys.join(labels.select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id")
+     .dropna().write.parquet(path))
+    rows = documents.sparkSession.read.schema(
+        f"doc_id {keys.schema['doc_id'].dataType.simpleString()}, key long, quality int").parquet(path)
+    sizes = rows.groupBy("quality").agg(F.count(F.lit(1)).alias("rows"),
+                                        F.approx_count_distinct("key", 0.02).alias("texts")).collect()
+    if not sizes:
+        return [], {}
+    every = F.create_map(*[F.lit(x) for r in sizes for x in (r.quality, max(1, r.texts // most))])
+    drawn = (rows.where(F.pmod("key", every[F.col("quality")]) == 0)
+             .groupBy("quality", "key").agg(F.min("doc_id").alias("doc_id")))
+    # At most about twice ``most`` ids a label, whatever the size of the tables.
+    texts = (documents.select("doc_id", F.substring("text", 1, chars).alias("text"))
+             .join(F.broadcast(drawn.select("doc_id", "quality")), "doc_id"))
+    return (sorted(texts.select("quality", "text").distinct().collect()),
+            {r.quality: r.rows for r in sizes})
+
+
+def learn_quality(documents: DataFrame, labels: DataFrame, rows_per_label: int = 1500,
+                  chars: int = 20_000, dictionary_bytes: int = 110 * 1024) -> QualityModel:
+    """Learn from the ``doc_id`` and ``text`` of documents and the ``quality`` of their labels.
+
+    Quality is 1 for good and 0 for bad text.  A sample of about
+    ``rows_per_label`` texts a label, at most ``chars`` characters of each, is
+    gathered: half of it trains the dictionaries, the other half the
+    calibration.  Rows with a null are ignored.  Without both labels, or with
+    too little text for a dictionary, every text scores the share of good rows.
+    """
+    sample, counts = labelled_sample(documents, labels.where("quality in (0, 1)"),
+                                     rows_per_label, chars)
     good = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
     prior = float(np.log(good / (1 - good)))
     by_label = {q: [r.text for r in sample if r.quality == q] for q in (0, 1)}

@@ -36,7 +36,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality")
     held = quality.id_remainder(5) == 0
-    model = quality.learn_quality(docs.where(~held).join(labels, "doc_id"))
+    model = quality.learn_quality(docs.where(~held), labels)
     return quality.score_quality(docs, model).select("doc_id", held.alias("held_out"),
                                                      "score", "predicted")
 

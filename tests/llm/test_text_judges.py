@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from clickflow.llm.language_id import (identify_languages, keep_identified, learn_languages,
                                        phrases, suffix_automaton)
 from clickflow.llm.license_notices import find_notices
-from clickflow.llm.quality import bounded_sample, learn_quality, score_quality
+from clickflow.llm.quality import (bounded_sample, labelled_sample, learn_quality,
+                                   score_quality)
 from clickflow.llm.url_rules import judge_urls
 
 
@@ -56,12 +57,25 @@ def test_quality_of_held_out_texts(spark):
     bad = lambda: " | ".join(good().upper().split()[:80]) + "!!! " + "buy " * rng.randint(0, 50)
     rows = [(i, good() if i % 2 else bad(), i % 2) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = learn_quality(df.where("doc_id < 300"), dictionary_bytes=8000)
+    texts, labels = df.select("doc_id", "text"), df.select("doc_id", "quality")
+    model = learn_quality(texts.where("doc_id < 300"), labels, dictionary_bytes=8000)
     got = score_quality(df.where("doc_id >= 300"), model, 0.5).collect()
     assert sum(r.predicted == r.doc_id % 2 for r in got) >= 95
     odd = spark.createDataFrame([(1, None, 1), (2, "", 1)], df.schema)
     assert all(0 <= r.score <= 1 for r in score_quality(odd, model).collect())
-    assert len({r.score for r in score_quality(df, learn_quality(df.limit(0))).collect()}) == 1
+    assert len({r.score for r in score_quality(df, learn_quality(texts, labels.limit(0)))
+                .collect()}) == 1
+
+
+def test_a_labelled_sample_has_each_text_once_and_counts_all_rows(spark):
+    rows = [(i, f"text {i % 50}", i % 2) for i in range(2000)]
+    odd = [(3000, None, 1), (3001, "no label", None), (None, "no id", 1)]
+    df = spark.createDataFrame(rows + odd, "doc_id long, text string, quality int")
+    sample, counts = labelled_sample(df.drop("quality"), df.drop("text"), 100, 6)
+    assert [tuple(r) for r in sample] == sorted({(q, t[:6]) for _, t, q in rows})
+    assert counts == {0: 1000, 1: 1000}
+    fewer, _ = labelled_sample(df.drop("quality"), df.drop("text"), 5, 100)
+    assert 2 <= len(fewer) < 40
 
 
 def test_copies_take_no_other_text_out_of_a_sample(spark):
