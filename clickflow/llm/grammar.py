@@ -31,27 +31,28 @@ class Grammar:
     right: np.ndarray
     lengths: np.ndarray
 
-    def sizes(self) -> np.ndarray:
-        """Ids that each symbol of the sequence stands for."""
-        out = np.ones(len(self.symbols), np.int64)
-        rules = self.symbols >= self.first_rule
-        out[rules] = self.lengths[self.symbols[rules] - self.first_rule]
+    def sizes(self, symbols: np.ndarray | None = None) -> np.ndarray:
+        """Ids that each of ``symbols`` stands for; of the whole sequence by default."""
+        symbols = self.symbols if symbols is None else symbols
+        out = np.ones(len(symbols), np.int64)
+        rules = np.flatnonzero(symbols >= self.first_rule)
+        out[rules] = self.lengths[symbols[rules] - self.first_rule]
         return out
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that ``symbols`` stand for."""
-        while True:
-            rules = np.flatnonzero(symbols >= self.first_rule)
-            if not len(rules):
-                return symbols
-            # Each rule becomes its two symbols; the array grows by one place for each.
-            number = symbols[rules] - self.first_rule
-            places = np.ones(len(symbols), np.int64)
-            places[rules] = 2
-            symbols = np.repeat(symbols, places)
-            at = rules + np.arange(len(rules))
-            symbols[at] = self.left[number]
-            symbols[at + 1] = self.right[number]
+        ends = np.cumsum(self.sizes(symbols))
+        out = np.empty(ends[-1] if len(ends) else 0, SYMBOL)
+        at = np.concatenate([[0], ends[:-1]])[:len(ends)]
+        out[at] = symbols
+        at = at[symbols >= self.first_rule]
+        while len(at):  # each rule leaves its first symbol in its place, and the second behind that
+            number = out[at] - self.first_rule
+            first, second = self.left[number], self.right[number]
+            behind = at + self.sizes(first)
+            out[at], out[behind] = first, second
+            at = np.concatenate([at[first >= self.first_rule], behind[second >= self.first_rule]])
+        return out
 
     def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the original sequence; only their symbols are expanded."""
