@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import reports
+from clickflow.operators.history import add_past_click_rates
 from clickflow.queries.sql_parts import DENSE, DENSE_LIST, SPARSE, SPARSE_LIST
 from clickflow.session import table_path
 from clickflow.sources.tables import count_rows, preview_rows as preview_of, read_loss_history
@@ -49,6 +50,30 @@ def key_click_rates(spark: SparkSession, tables_dir: str, min_rows: int = 100) -
     return reports.key_click_rates(_typed(spark, tables_dir), min_rows)
 
 
+PAST_CLICK_RATES_SQL = f"""
+    WITH past AS (
+        SELECT feature, key, date, (sum(count(label)) OVER earlier)::BIGINT AS n,
+            (sum(count(*) FILTER (WHERE label = 1)) OVER earlier)::BIGINT AS c
+        FROM (UNPIVOT (SELECT date, label, {SPARSE_LIST} FROM typed_log)
+              ON {SPARSE_LIST} INTO NAME feature VALUE key)
+        GROUP BY feature, key, date
+        WINDOW earlier AS (PARTITION BY feature, key ORDER BY date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    SELECT t.date, t.label, {", ".join(f"t.{c}" for c in [*DENSE, *SPARSE])},
+        [{", ".join(f"coalesce({c}_past.n, 0)" for c in SPARSE)}] AS past_rows,
+        [{", ".join(f"coalesce({c}_past.c, 0)" for c in SPARSE)}] AS past_clicks,
+        [{", ".join(f"CASE WHEN {c}_past.n > 0 THEN {c}_past.c::DOUBLE / {c}_past.n END"
+                    for c in SPARSE)}] AS past_ctr
+    FROM typed_log t {" ".join(
+        f"LEFT JOIN past {c}_past ON {c}_past.feature = '{c}' AND {c}_past.key = t.{c} "
+        f"AND {c}_past.date = t.date" for c in SPARSE)}"""
+
+
+def past_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every impression with the views and clicks that its keys had on earlier dates."""
+    return add_past_click_rates(_typed(spark, tables_dir))
+
+
 _ALL_COLUMNS = ["label", *DENSE, *SPARSE]
 NULL_PROFILE_SQL = f"""
     SELECT date, "column", count(*)::BIGINT AS rows,

@@ -26,6 +26,7 @@ CASES = [
     (logs.preprocess_end_to_end, logs.PREPROCESS_END_TO_END_SQL),
     (reports.click_rate_by_date, reports.CLICK_RATE_BY_DATE_SQL),
     (reports.key_click_rates, reports.KEY_CLICK_RATES_SQL),
+    (reports.past_click_rates, reports.PAST_CLICK_RATES_SQL),
     (reports.null_profile, reports.NULL_PROFILE_SQL),
     (reports.dense_feature_profile, reports.DENSE_FEATURE_PROFILE_SQL),
     (reports.rows_per_date, reports.ROWS_PER_DATE_SQL),
