@@ -66,3 +66,19 @@ def test_key_count_stream_resumes_without_double_counting(spark, small_tables, o
     got = jobs.latest_values(spark, target, ["feature", "key"],
                              "feature string, key bigint, frequency bigint")
     assert bag(got.collect()) == bag(value_counts(typed).collect())
+
+
+def _as_folder(out_dir, name, rows, *partition_by):
+    """A tables' folder in which the table ``name`` is a folder of several files."""
+    folder = os.path.join(out_dir, "tables")
+    rows.repartition(3).write.partitionBy(*partition_by).parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_click_rates_by_day_of_a_table_in_several_files(spark, small_tables, out_dir):
+    from clickflow.queries.streams import stream_click_rate_by_day
+
+    lines = read_log_lines(spark, f"{small_tables}/log_lines.parquet")
+    folder = _as_folder(out_dir, "log_lines", lines)
+    got = bag(stream_click_rate_by_day(spark, folder).collect())
+    assert got and got == bag(stream_click_rate_by_day(spark, small_tables).collect())
