@@ -82,3 +82,20 @@ def test_click_rates_by_day_of_a_table_in_several_files(spark, small_tables, out
     folder = _as_folder(out_dir, "log_lines", lines)
     got = bag(stream_click_rate_by_day(spark, folder).collect())
     assert got and got == bag(stream_click_rate_by_day(spark, small_tables).collect())
+
+
+def test_key_counts_of_a_table_in_folders_by_date(spark, small_tables, out_dir):
+    from clickflow.operators.dictionary import value_counts
+    from clickflow.queries.streams import stream_key_counts, stream_parse_logs
+    from clickflow.sources.tables import read_typed_log
+
+    typed = read_typed_log(spark, f"{small_tables}/typed_log.parquet")
+    folder = _as_folder(out_dir, "typed_log", typed, "date")
+    got = bag(stream_key_counts(spark, folder).collect())
+    assert got and got == bag(value_counts(typed).collect())
+    # Partition columns are rows' values too.
+    clicks = spark.read.parquet(f"{small_tables}/click_log.parquet")
+    _as_folder(out_dir, "click_log", clicks, "day")
+    parsed = stream_parse_logs(spark, folder)
+    expected = stream_parse_logs(spark, small_tables)
+    assert bag(parsed.collect()) == bag(expected.collect())
