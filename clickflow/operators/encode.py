@@ -5,10 +5,10 @@ pruned, and ``rank + 1`` for a kept key.  Each feature is one left lookup of
 the log against that feature's kept keys:
 
 * The most frequent kept keys of every feature, up to a fixed total number
-  of rows (``broadcast_budget``), form one broadcast table keyed by
-  ``(feature, key)``.  Spark builds it once and every feature's lookup
-  reuses it, inside the scan's stage: no shuffle of the log at all.  With
-  the default ``max_rank`` every kept key fits.
+  of rows (``broadcast_budget``), are broadcast, each feature's as a table
+  of its own keyed by the plain number.  Every lookup runs inside the scan's
+  stage and holds only its own feature's keys: no shuffle of the log at all.
+  With the default ``max_rank`` every kept key fits.
 * A feature with more kept keys than its share of the budget looks up the
   rest with a shuffle join.  Those keys are each at most as frequent as the
   last broadcast key, so no hot key reaches the shuffle; rows that are NULL
@@ -76,10 +76,6 @@ def broadcast_cut(sizes: Mapping[str, int], budget: int = DEFAULT_BROADCAST_BUDG
     return max(values)
 
 
-def _fk(feature: str, key) -> "F.Column":
-    return F.struct(F.lit(feature).alias("feature"), key.alias("key"))
-
-
 def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table: DataFrame,
                  sizes: Mapping[str, int], budget_rows: int,
                  row_hash: str | None = None, key_is_order: bool = False) -> DataFrame:
@@ -88,10 +84,10 @@ def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table:
     ``lookups`` lists ``(feature, key column, output column)``; ``table``
     holds ``feature, key, value, order`` with ``(feature, key)`` unique and
     ``order`` ranking keys from hot (1) to cold.  Keys with ``order`` up to a
-    cut chosen from ``sizes`` and ``budget_rows`` are broadcast once and the
-    broadcast is reused by every lookup; colder keys of a larger feature are
-    shuffle-joined, with rows that need no probe spread over many slots.  An
-    output is NULL when the key is NULL or absent.
+    cut chosen from ``sizes`` and ``budget_rows`` are broadcast, feature by
+    feature; colder keys of a larger feature are shuffle-joined, with rows that
+    need no probe spread over many slots.  An output is NULL when the key is
+    NULL or absent.
 
     With ``key_is_order`` (the key is its own order, as an embedding index
     is) a row knows whether it needs the shuffled lookup before any join, so
@@ -104,9 +100,11 @@ def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table:
     if split and hash_col is None:
         hash_col = "__row_hash"
         out = out.withColumn(hash_col, F.xxhash64(*[F.col(c) for c in df.columns]))
-    hot = F.broadcast(table.where(F.col("order") <= F.lit(cut))
-                      .select(F.struct("feature", "key").alias("__fk"),
-                              F.col("value").alias("__v")))
+
+    def hot(feature: str) -> DataFrame:
+        own = table.where((F.col("feature") == F.lit(feature)) & (F.col("order") <= F.lit(cut)))
+        return F.broadcast(own.select(F.col("key").alias("__fk"), F.col("value").alias("__v")))
+
     if key_is_order:
         for feature, key_col, out_col in lookups:
             if feature in split:
@@ -121,7 +119,7 @@ def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table:
                     out = out.withColumn(out_col, F.lit(None).cast(
                         table.schema["value"].dataType))
                 continue
-            joined = out.join(hot, _fk(feature, F.col(key_col)) == F.col("__fk"), "left")
+            joined = out.join(hot(feature), F.col(key_col) == F.col("__fk"), "left")
             value = (F.coalesce(F.col(out_col), F.col("__v")) if feature in split
                      else F.col("__v"))
             out = joined.withColumn(out_col, value).drop("__fk", "__v")
@@ -132,7 +130,7 @@ def keyed_lookup(df: DataFrame, lookups: Sequence[tuple[str, str, str]], table:
         if sizes.get(feature, 0) == 0:
             out = out.withColumn(out_col, F.lit(None).cast(table.schema["value"].dataType))
             continue
-        out = (out.join(hot, _fk(feature, F.col(key_col)) == F.col("__fk"), "left")
+        out = (out.join(hot(feature), F.col(key_col) == F.col("__fk"), "left")
                .drop("__fk").withColumnRenamed("__v", out_col))
         if feature in split:
             rest = table.where((F.col("feature") == F.lit(feature))

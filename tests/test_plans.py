@@ -57,3 +57,20 @@ def test_ranged_rank_equals_window(spark, pairs, partitions):
               .groupBy("feature", "key").agg(F.count(F.lit(1)).alias("frequency")))
     assert sorted(map(tuple, dicts.rank_counts(counts, partitions).collect())) == \
         sorted(map(tuple, dicts.rank_counts_with_window(counts).collect()))
+
+
+def test_each_lookup_broadcasts_only_its_own_features_keys(spark):
+    from clickflow.operators.encode import encode_categoricals
+    from clickflow.spec import FeatureSpec
+
+    spec = FeatureSpec(dense=(), sparse=("f14", "f15"))
+    logs = spark.createDataFrame([(None, 1, 7, 8), (None, 0, 8, None)],
+                                 "date date, label int, f14 bigint, f15 bigint")
+    kept = spark.createDataFrame([("f14", 7, 1), ("f15", 8, 1), ("f15", 7, 2)],
+                                 "feature string, key bigint, frequency_rank bigint")
+    encoded = encode_categoricals(logs, kept, spec)
+    assert sorted(r[2:] for r in encoded.collect()) == [(1, 0), (2, 2)]
+    plan = _plan(encoded)
+    for feature in spec.sparse:
+        assert f"= {feature})" in plan  # the broadcast side is cut down to one feature
+    assert "ReusedExchange" not in plan and "struct(feature" not in plan
