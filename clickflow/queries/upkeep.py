@@ -90,8 +90,8 @@ def update_model_daily(spark: SparkSession, tables_dir: str, model_id: int | Non
     ckpt, vectors = load_saved(spark, tables_dir, model_id)
     out = out_dir or scratch_path(spark, "updated-model")
     rows = training_rows(encode_saved(spark, tables_dir, model_id=ckpt.model_id), ckpt.spec, "date")
-    (training.assign_steps(rows.where("date is not null"), steps_per_date, seed)
-     .hint("rebalance", "date", "step").write.partitionBy("date", "step").parquet(f"{out}/batches"))
+    training.write_steps(training.assign_steps(rows.where("date is not null"), steps_per_date, seed),
+                         f"{out}/batches", "date", "step")
     batches = spark.read.parquet(f"{out}/batches")
     history = table_path(out, "loss_history")
     earlier_history(spark, tables_dir, ckpt).write.parquet(history)
