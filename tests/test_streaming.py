@@ -99,3 +99,15 @@ def test_key_counts_of_a_table_in_folders_by_date(spark, small_tables, out_dir):
     parsed = stream_parse_logs(spark, folder)
     expected = stream_parse_logs(spark, small_tables)
     assert bag(parsed.collect()) == bag(expected.collect())
+
+
+def test_running_counts_keep_their_state_on_disk(spark, small_tables, out_dir):
+    from clickflow.spec import DEFAULT_SPEC
+
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    rows = jobs.read_landing(spark, small_tables, DEFAULT_SPEC.typed_schema(), "typed_log*.parquet")
+    query = jobs.stream_running_counts(jobs.key_count_updates(rows), f"{out_dir}/counts",
+                                       f"{out_dir}/ck")
+    state = query.recentProgress[0].stateOperators[0]
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
