@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clickflow.llm.packing import pack, pack_documents
-from clickflow.llm.tokens import text_encoder, tokenizer_json
+from clickflow.llm.tokens import TextEncoder, piece_starts, text_encoder, tokenizer_json
 
 PARTS = ["the", "don't", "we'll", " ", "  ", "\n", "\t ", ",", "'s", "É", "²3", "x1", "漢字", "🙂",
          "<|endoftext|>", " ", "...", "'", " '", "\r\n", "a"]
@@ -33,6 +35,27 @@ def test_ids_by_parts_equal_whole_text_ids(texts):
     assert got == [ids + bytes(4) for ids in plain(texts)]
 
 
+def test_an_added_token_inside_a_word_gives_its_id():
+    spec = json.loads(tokenizer_json())
+    spec["added_tokens"].append(dict(spec["added_tokens"][0], id=50257, content="qzx"))
+    whole = Tokenizer.from_str(json.dumps(spec))
+    ids, _ = TextEncoder(json.dumps(spec)).encode(["aqzx qzx"])
+    assert 50257 in ids
+    assert ids.tolist() == whole.encode("aqzx qzx", add_special_tokens=False).ids + [0]
+
+
+@pytest.mark.parametrize(("text", "parts"), [
+    ("End.\nThe end", ["End", ".", "\n", "The", " end"]),
+    ("a.\tÉte", ["a", ".", "\t", "Éte"]),
+    ("a.\n\nThe", ["a", ".\n\nThe"]),  # of several line ends, the last is a piece of its own
+])
+def test_words_after_a_line_end_are_parts_of_their_own(text, parts):
+    raw = text.encode()
+    cuts = [0, *np.flatnonzero(piece_starts(np.frombuffer(raw, np.uint8))).tolist(), len(raw)]
+    assert [raw[a:b].decode() for a, b in zip(cuts, cuts[1:])] == parts
+    assert text_encoder(tokenizer_json()).encode([text])[0].tobytes() == plain([text])[0] + bytes(4)
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 70), max_size=30))
 def test_pack_places_each_token_once_without_gaps(sizes):
