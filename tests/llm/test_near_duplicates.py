@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 from clickflow.llm.near_duplicates import (SIZE, band_keys, banding, components,
-                                           group_near_duplicates, shingle_sets, sketches)
+                                           document_sets, group_near_duplicates, shingle_sets,
+                                           sketches)
 
 
 def plain_set(text, width):
@@ -101,3 +102,11 @@ def test_few_words_in_all_texts():
                 longer, more = shingle_sets(pa.array([*texts, "x y z x y z w v u"]), width)
                 assert more[:2].tolist() == ends.tolist()
                 assert longer[:len(sets)].tolist() == sets.tolist()
+
+
+def test_sets_of_wanted_documents_need_no_shuffle_of_texts(spark):
+    docs = spark.createDataFrame([(i, f"a b c {i}") for i in range(50)] + [(None, "a b c")],
+                                 "doc_id long, text string")
+    sets = document_sets(docs, 3, spark.createDataFrame([(7,), (31,)], "doc_id long"))
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: len(r["items"]) for r in sets.collect()} == {7: 2, 31: 2}
