@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from clickflow.llm import near_duplicates
 from clickflow.llm.near_duplicates import (SIZE, band_keys, banding, components,
                                            document_sets, group_near_duplicates, shingle_sets,
                                            sketches)
@@ -110,3 +111,32 @@ def test_sets_of_wanted_documents_need_no_shuffle_of_texts(spark):
     sets = document_sets(docs, 3, spark.createDataFrame([(7,), (31,)], "doc_id long"))
     assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
     assert {r.doc_id: len(r["items"]) for r in sets.collect()} == {7: 2, 31: 2}
+
+
+def test_large_crowds_of_near_copies_are_not_compared_each_with_each(spark, monkeypatch):
+    # Made-up copies of one text, most of them a little too different from each other for a link.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    docs = {}
+    for k in range(300):
+        text = list(docs[k - 1].split() if k % 50 == 49 else base)
+        for edit in range(1 if k % 50 == 49 else rng.choice([3, 5, 6])):
+            text[rng.randrange(150)] = f"x{k}-{edit}"
+        docs[k] = " ".join(text)
+    docs[100] = " ".join(base)
+    met = []
+    meetings = near_duplicates.rare_meetings
+
+    def counted(*args):
+        pairs = meetings(*args)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "rare_meetings", counted)
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in group_near_duplicates(rows, 3, 85).collect()}
+    expected = plain_components(docs, 3, 85)
+    assert got == expected
+    assert len({c for _, c in expected.values()}) > 100
+    assert met and met[0] < len(docs)
